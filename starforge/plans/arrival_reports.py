@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.scalars import truncate_to_int
 from starforge.operators.lookup import bounded_broadcast
-from starforge.plans.warehouse import PORT_LIST, STATE_LIST, STATE_OTHER_CODE, Warehouse
+from starforge.plans.warehouse import PORT_LIST, STATE_LIST, STATE_OTHER_CODE, WAREHOUSE_WITH, Warehouse
 
 # Labels of the three visa categories, by i94visa code.
 VISA_LABELS = {1: "Business", 2: "Pleasure", 3: "Student"}
@@ -340,3 +340,132 @@ def sample_arrivals_by_state(spark: SparkSession, root: str, fraction: float = 0
         "cicid", F.col("i94addr").alias("state"), "stdArrdate"
     )
 
+
+
+# DuckDB statements of the reports above, used by the tests as independent definitions.
+ARRIVALS_BY_STATE_MONTH_SQL = WAREHOUSE_WITH + """
+SELECT i94addr AS state, CAST(year(stdArrdate) AS INTEGER) AS year, CAST(month(stdArrdate) AS INTEGER) AS month,
+       count(*) AS arrivals
+FROM arrivals GROUP BY ALL"""
+
+ARRIVALS_BY_STATE_SQL = WAREHOUSE_WITH + """,
+a AS (SELECT i94addr AS state, i94yr AS year, i94mon AS month, count(*) AS arrivals FROM arrivals GROUP BY ALL),
+t AS (SELECT stateCode, Year, Month, avg(AvgTemperature) AS avg_temperature FROM temperatures GROUP BY ALL),
+c AS (SELECT state_code, CAST(sum(total_population) AS BIGINT) AS city_population FROM cities GROUP BY ALL),
+p AS (SELECT state_code, count(*) AS airports FROM airports GROUP BY ALL)
+SELECT a.state, a.year, a.month, a.arrivals, t.avg_temperature, c.city_population, p.airports
+FROM a LEFT JOIN t ON t.stateCode = a.state AND t.Year = a.year AND t.Month = a.month
+LEFT JOIN c ON c.state_code = a.state LEFT JOIN p ON p.state_code = a.state"""
+
+DAILY_ARRIVALS_BY_STATE_SQL = WAREHOUSE_WITH + """
+SELECT i94addr AS state, stdArrdate AS arrival_date, count(*) AS arrivals
+FROM arrivals WHERE stdArrdate IS NOT NULL GROUP BY ALL"""
+
+ARRIVALS_BY_COUNTRY_SQL = WAREHOUSE_WITH + """
+SELECT 'citizenship' AS role, i94cit AS country_code, descI94cit AS country, i94yr AS year, i94mon AS month,
+       count(*) AS arrivals FROM arrivals GROUP BY ALL
+UNION ALL
+SELECT 'residence', i94res, descI94res, i94yr, i94mon, count(*) FROM arrivals GROUP BY ALL"""
+
+ARRIVALS_BY_PORT_MONTH_SQL = WAREHOUSE_WITH + """
+SELECT i94port, newI94port AS port_name, i94yr AS year, i94mon AS month, count(*) AS arrivals
+FROM arrivals GROUP BY ALL"""
+
+TOP_PORTS_BY_MONTH_SQL = """
+WITH c AS (
+  SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS year, TRY_CAST(trunc(i94mon) AS INTEGER) AS month, i94port,
+         count(*) AS arrivals
+  FROM arrival_records WHERE i94port IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY arrivals DESC, i94port ASC) AS INTEGER) AS rank
+  FROM c
+)
+SELECT year, month, rank, i94port, arrivals FROM r WHERE rank <= 10"""
+
+ARRIVALS_BY_MODE_VISA_SQL = WAREHOUSE_WITH + """
+SELECT descrI94mode AS mode,
+       CASE i94visa WHEN 1 THEN 'Business' WHEN 2 THEN 'Pleasure' WHEN 3 THEN 'Student' END AS visa,
+       i94yr AS year, i94mon AS month, count(*) AS arrivals
+FROM arrivals GROUP BY ALL"""
+
+VISATYPE_SHARE_BY_STATE_SQL = WAREHOUSE_WITH + """,
+c AS (SELECT i94addr AS state, visatype, count(*) AS arrivals FROM arrivals GROUP BY ALL)
+SELECT state, visatype, arrivals, arrivals / sum(arrivals) OVER (PARTITION BY state) AS share FROM c"""
+
+ARRIVALS_CUBE_SQL = WAREHOUSE_WITH + """
+SELECT i94addr AS state, descrI94mode AS mode, TRY_CAST(trunc(i94visa) AS INTEGER) AS visa,
+       CAST(grouping_id(i94addr, descrI94mode, TRY_CAST(trunc(i94visa) AS INTEGER)) AS INTEGER) AS grouping_id,
+       count(*) AS arrivals
+FROM arrivals GROUP BY CUBE (i94addr, descrI94mode, TRY_CAST(trunc(i94visa) AS INTEGER))"""
+
+VISA_MIX_BY_STATE_SQL = WAREHOUSE_WITH + """
+SELECT i94addr AS state, count(*) FILTER (WHERE i94visa = 1) AS business,
+       count(*) FILTER (WHERE i94visa = 2) AS pleasure, count(*) FILTER (WHERE i94visa = 3) AS student,
+       count(*) FILTER (WHERE i94visa IS NULL OR i94visa NOT IN (1, 2, 3)) AS other, count(*) AS total
+FROM arrivals GROUP BY ALL"""
+
+ARRIVALS_BY_WEEKDAY_SQL = WAREHOUSE_WITH + """
+SELECT CAST(year(stdArrdate) AS INTEGER) AS year, CAST(month(stdArrdate) AS INTEGER) AS month,
+       CAST(dayofweek(stdArrdate) + 1 AS INTEGER) AS weekday, count(*) AS arrivals
+FROM arrivals WHERE stdArrdate IS NOT NULL GROUP BY ALL"""
+
+ARRIVALS_BY_WEEK_SQL = WAREHOUSE_WITH + """
+SELECT i94addr AS state, CAST(year(stdArrdate) AS INTEGER) AS year, CAST(week(stdArrdate) AS INTEGER) AS week,
+       count(*) AS arrivals
+FROM arrivals WHERE stdArrdate IS NOT NULL GROUP BY ALL"""
+
+ARRIVALS_BY_AGE_GENDER_SQL = """
+SELECT TRY_CAST(trunc(i94visa) AS INTEGER) AS visa,
+  CASE WHEN i94bir IS NULL OR isnan(i94bir) OR i94bir < 0 THEN 'unknown'
+       WHEN floor(i94bir) >= 65 THEN '65+' WHEN floor(i94bir) >= 55 THEN '55-64'
+       WHEN floor(i94bir) >= 35 THEN '35-54' WHEN floor(i94bir) >= 18 THEN '18-34' ELSE '0-17' END AS age_band,
+  gender, count(*) AS arrivals
+FROM arrival_records GROUP BY ALL"""
+
+ARRIVALS_BY_AIRLINE_MONTH_SQL = """
+WITH c AS (
+  SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS year, TRY_CAST(trunc(i94mon) AS INTEGER) AS month, airline,
+         count(*) AS arrivals
+  FROM arrival_records WHERE i94mode = 1 GROUP BY ALL
+)
+SELECT *, arrivals / sum(arrivals) OVER (PARTITION BY year, month) AS share FROM c"""
+
+MISSING_DEPARTURES_BY_STATE_SQL = WAREHOUSE_WITH + """
+SELECT i94addr AS state, i94yr AS year, i94mon AS month, count(*) AS arrivals,
+       count(*) FILTER (WHERE stdDepdate IS NULL) AS no_departure,
+       count(*) FILTER (WHERE stdDepdate IS NULL) / count(*) AS share
+FROM arrivals GROUP BY ALL"""
+
+MONTH_OVER_MONTH_ARRIVALS_SQL = WAREHOUSE_WITH + """,
+m AS (SELECT i94addr AS state, i94yr AS year, i94mon AS month, count(*) AS arrivals FROM arrivals GROUP BY ALL)
+SELECT m.state, m.year, m.month, m.arrivals, p.arrivals AS prev_arrivals,
+       100.0 * (m.arrivals - p.arrivals) / p.arrivals AS change_pct
+FROM m LEFT JOIN m p ON p.state = m.state AND p.year * 12 + p.month = m.year * 12 + m.month - 1"""
+
+ROLLING_7DAY_ARRIVALS_SQL = WAREHOUSE_WITH + """,
+d AS (SELECT i94addr AS state, stdArrdate AS day, count(*) AS arrivals FROM arrivals
+      WHERE stdArrdate IS NOT NULL GROUP BY ALL),
+s AS (SELECT state, min(day) AS lo, max(day) AS hi FROM d GROUP BY ALL),
+g AS (SELECT state, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT g.state, g.day, coalesce(d.arrivals, 0) AS arrivals,
+  (SELECT coalesce(sum(x.arrivals), 0) FROM d x WHERE x.state = g.state AND x.day BETWEEN g.day - 6 AND g.day)
+    AS arrivals_7d
+FROM g LEFT JOIN d ON d.state = g.state AND d.day = g.day"""
+
+ARRIVALS_PER_CAPITA_BY_STATE_SQL = WAREHOUSE_WITH + """,
+a AS (SELECT i94addr AS state, count(*) AS arrivals FROM arrivals GROUP BY ALL),
+c AS (SELECT state_code, CAST(sum(total_population) AS BIGINT) AS city_population FROM cities GROUP BY ALL)
+SELECT a.state, a.arrivals, c.city_population,
+       CASE WHEN c.city_population <> 0 THEN 1000.0 * a.arrivals / c.city_population END AS arrivals_per_1000
+FROM a LEFT JOIN c ON c.state_code = a.state"""
+
+PORT_STATE_MISMATCH_SQL = WAREHOUSE_WITH + """,
+ps AS (
+  SELECT p.code AS i94port, trim(regexp_extract(p.label, ',([^,]*)$', 1)) AS port_state
+  FROM code_lists p WHERE p.list_name = 'i94prtl'
+    AND trim(regexp_extract(p.label, ',([^,]*)$', 1)) IN
+        (SELECT code FROM code_lists WHERE list_name = 'i94addrl' AND code <> '99')
+)
+SELECT a.i94port, ps.port_state, count(*) AS arrivals,
+       count(*) FILTER (WHERE a.i94addr <> ps.port_state) AS other_state
+FROM arrivals a JOIN ps ON ps.i94port = a.i94port GROUP BY ALL"""

@@ -25,11 +25,13 @@ from starforge.plans.warehouse import (
     PORT_LIST,
     STATE_LIST,
     STATE_OTHER_CODE,
+    WAREHOUSE_WITH,
     Warehouse,
     build_date_dimension,
     quality_checks,
     with_state_code,
 )
+from starforge.sources.labels import CODE_LISTS_SQL
 
 LATE_AFTER_DAYS = 30
 
@@ -253,3 +255,173 @@ def date_dimension_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
     inner = span.select(F.explode(F.sequence(F.date_add("lo", 1), F.date_add("hi", -1))).alias("missing_date"))
     return inner.join(dim, F.col("missing_date") == F.col("dateEvent"), "left_anti")
+
+
+# DuckDB statements of the checks above, used by the tests as independent definitions.
+CITIES_WITHOUT_AIRPORTS_SQL = WAREHOUSE_WITH + """
+SELECT DISTINCT city_code FROM cities WHERE city_code IS NOT NULL
+EXCEPT SELECT city_code FROM airports WHERE city_code IS NOT NULL"""
+
+AIRPORTS_WITHOUT_CITY_SQL = WAREHOUSE_WITH + """
+SELECT city_code, count(*) AS facilities FROM airports
+WHERE city_code IS NOT NULL AND city_code NOT IN (SELECT city_code FROM cities WHERE city_code IS NOT NULL)
+GROUP BY ALL"""
+
+ARRIVAL_STATES_WITHOUT_CITIES_SQL = WAREHOUSE_WITH + """
+SELECT i94addr AS state, count(*) AS arrivals FROM arrivals
+WHERE i94addr <> '99' AND i94addr NOT IN (SELECT state_code FROM cities WHERE state_code IS NOT NULL)
+GROUP BY ALL"""
+
+UNLINKED_PORTS_SQL = WAREHOUSE_WITH + """
+SELECT DISTINCT i94port FROM arrival_records WHERE i94port IS NOT NULL
+EXCEPT SELECT iata_code FROM airports WHERE iata_code IS NOT NULL"""
+
+QUALITY_REPORT_SQL = WAREHOUSE_WITH + """
+SELECT 'states_without_temperatures' AS check_name, key FROM (
+  SELECT DISTINCT state_code AS key FROM cities WHERE state_code IS NOT NULL
+  EXCEPT SELECT stateCode FROM temperatures WHERE stateCode IS NOT NULL)
+UNION ALL
+SELECT 'temperature_cities_without_city', key FROM (
+  SELECT DISTINCT cityCode AS key FROM temperatures WHERE cityCode IS NOT NULL
+  EXCEPT SELECT city_code FROM cities WHERE city_code IS NOT NULL)"""
+
+MATCH_FLAG_CONSISTENCY_SQL = """
+SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS year, TRY_CAST(trunc(i94mon) AS INTEGER) AS month, count(*) AS rows,
+  count(*) FILTER (WHERE coalesce(matflag = 'M', false) AND (depdate IS NULL OR isnan(depdate)))
+    AS flag_without_departure,
+  count(*) FILTER (WHERE NOT coalesce(matflag = 'M', false) AND depdate IS NOT NULL AND NOT isnan(depdate))
+    AS departure_without_flag
+FROM arrival_records GROUP BY ALL"""
+
+CODE_LIST_LABEL_CONFLICTS_SQL = "WITH " + CODE_LISTS_SQL + """
+SELECT list_name, upper(trim(label, ' ')) AS label, count(*) AS codes, list_sort(list(code)) AS code_list
+FROM code_lists GROUP BY ALL HAVING count(*) >= 2"""
+
+UNMATCHED_STATE_NAMES_SQL = "WITH " + CODE_LISTS_SQL + """,
+states AS (SELECT DISTINCT label FROM code_lists WHERE list_name = 'i94addrl'),
+us AS (SELECT * FROM city_temperature WHERE Country = 'US')
+SELECT State AS state_name, count(*) AS rows, count(DISTINCT City) AS cities FROM us
+WHERE State IS NULL OR (upper(State) NOT IN (SELECT label FROM states)
+  AND regexp_replace(regexp_replace(regexp_replace(regexp_replace(upper(State),
+      '^NORTH ', 'N. '), '^SOUTH ', 'S. '), '^EAST ', 'E. '), '^WEST ', 'W. ') NOT IN (SELECT label FROM states))
+GROUP BY ALL"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT 'arrival_records' AS table_name, (SELECT count(*) FROM arrival_records) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM arrival_records)) AS distinct_rows
+UNION ALL SELECT 'city_temperature', (SELECT count(*) FROM city_temperature),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM city_temperature))
+UNION ALL SELECT 'city_demographics', (SELECT count(*) FROM city_demographics),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM city_demographics))
+UNION ALL SELECT 'airport_codes', (SELECT count(*) FROM airport_codes),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM airport_codes))"""
+DUPLICATE_RECORD_REPORT_SQL = (
+    "SELECT table_name, rows, distinct_rows, rows - distinct_rows AS extra_copies FROM ("
+    + DUPLICATE_RECORD_REPORT_SQL + ")"
+)
+
+LATE_RECORD_REPORT_SQL = """
+WITH r AS (
+  SELECT DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) AS arr,
+         try_strptime(dtadfile, '%Y%m%d')::DATE AS added
+  FROM arrival_records WHERE arrdate IS NOT NULL AND NOT isnan(arrdate)
+)
+SELECT CAST(year(arr) AS INTEGER) AS year, CAST(month(arr) AS INTEGER) AS month, count(*) AS rows,
+       count(added) AS dated_rows, count(*) FILTER (WHERE added - arr > 30) AS late_rows,
+       CAST(max(added - arr) AS INTEGER) AS max_lag_days
+FROM r GROUP BY ALL"""
+
+CITY_GRAIN_CONFLICTS_SQL = """
+WITH k AS (SELECT City || '_' || state_code AS city_code, * FROM city_demographics
+           WHERE City IS NOT NULL AND state_code IS NOT NULL),
+v AS (SELECT city_code, City, State, median_age, male_population, female_population, total_population,
+             number_of_veterans, foreign_born, average_household_size, state_code, count(*) AS n
+      FROM k GROUP BY ALL)
+SELECT city_code, count(*) AS variants, CAST(sum(n) AS BIGINT) AS race_rows FROM v GROUP BY ALL
+HAVING count(*) > 1"""
+
+POPULATION_SUM_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT City, state_code, male_population, female_population, total_population
+           FROM city_demographics
+           WHERE male_population IS NOT NULL AND female_population IS NOT NULL AND total_population IS NOT NULL)
+SELECT City || '_' || state_code AS city_code, male_population, female_population, total_population,
+       male_population + female_population - total_population AS difference
+FROM r WHERE male_population + female_population <> total_population"""
+
+INCOMPLETE_ROWS_SQL = """
+SELECT * FROM city_demographics
+WHERE City IS NULL OR State IS NULL OR median_age IS NULL OR isnan(median_age) OR male_population IS NULL
+   OR female_population IS NULL OR total_population IS NULL OR number_of_veterans IS NULL
+   OR foreign_born IS NULL OR average_household_size IS NULL OR isnan(average_household_size)
+   OR state_code IS NULL OR Race IS NULL OR count IS NULL"""
+
+INVALID_AIRPORT_COORDINATES_SQL = r"""
+WITH p AS (
+  SELECT ident, coordinates, trim(split_part(coordinates, ',', 1)) AS lon_t,
+         CASE WHEN strpos(coordinates, ',') > 0 THEN trim(substr(coordinates, strpos(coordinates, ',') + 1)) END
+           AS lat_t
+  FROM airport_codes
+), r AS (
+  SELECT ident, coordinates,
+    CASE WHEN NOT coalesce(regexp_full_match(lon_t, '[+-]?(\d+(\.\d*)?|\.\d+)')
+                           AND regexp_full_match(lat_t, '[+-]?(\d+(\.\d*)?|\.\d+)'), false) THEN 'unparsable'
+         WHEN CAST(lon_t AS DOUBLE) NOT BETWEEN -180 AND 180 OR CAST(lat_t AS DOUBLE) NOT BETWEEN -90 AND 90
+           THEN 'out_of_range' END AS reason
+  FROM p
+)
+SELECT DISTINCT ident, coordinates, reason FROM r WHERE reason IS NOT NULL"""
+
+UNKNOWN_CODE_PROFILE_SQL = "WITH " + CODE_LISTS_SQL + """,
+num AS (
+  SELECT 'i94cit' AS column_name, i94cit AS v FROM arrival_records WHERE i94cit IS NOT NULL
+  UNION ALL SELECT 'i94res', i94res FROM arrival_records WHERE i94res IS NOT NULL
+  UNION ALL SELECT 'i94mode', i94mode FROM arrival_records WHERE i94mode IS NOT NULL
+), numcodes AS (
+  SELECT 'i94cit' AS column_name, TRY_CAST(code AS DOUBLE) AS c FROM code_lists WHERE list_name = 'i94cntyl'
+  UNION ALL SELECT 'i94res', TRY_CAST(code AS DOUBLE) FROM code_lists WHERE list_name = 'i94cntyl'
+  UNION ALL SELECT 'i94mode', TRY_CAST(code AS DOUBLE) FROM code_lists WHERE list_name = 'i94model'
+), txt AS (
+  SELECT 'i94port' AS column_name, i94port AS v FROM arrival_records WHERE i94port IS NOT NULL
+  UNION ALL SELECT 'i94addr', i94addr FROM arrival_records WHERE i94addr IS NOT NULL
+), txtcodes AS (
+  SELECT 'i94port' AS column_name, code AS c FROM code_lists WHERE list_name = 'i94prtl'
+  UNION ALL SELECT 'i94addr', code FROM code_lists WHERE list_name = 'i94addrl'
+)
+SELECT column_name, raw_value, count(*) AS rows FROM (
+  SELECT column_name, v, CASE WHEN lower(CAST(v AS VARCHAR)) LIKE '%nan' THEN 'NaN' WHEN v = floor(v) THEN CAST(TRY_CAST(v AS BIGINT) AS VARCHAR)
+         ELSE CAST(v AS VARCHAR) END AS raw_value
+  FROM num) n
+WHERE NOT EXISTS (SELECT 1 FROM numcodes k WHERE k.column_name = n.column_name AND k.c = n.v)
+GROUP BY ALL
+UNION ALL
+SELECT column_name, v, count(*) FROM txt t
+WHERE NOT EXISTS (SELECT 1 FROM txtcodes k WHERE k.column_name = t.column_name AND k.c = t.v)
+GROUP BY ALL"""
+
+ARRIVALS_QUARANTINE_SQL = "WITH " + CODE_LISTS_SQL + """,
+r AS (
+  SELECT a.cicid, a.admnum, list_sort(list_filter([
+    CASE WHEN a.arrdate IS NULL OR isnan(a.arrdate) THEN 'missing_arrival_date' END,
+    CASE WHEN a.i94port IS NULL OR a.i94port NOT IN (SELECT code FROM code_lists WHERE list_name = 'i94prtl')
+         THEN 'unknown_port' END,
+    CASE WHEN a.i94cit IS NOT NULL AND NOT isnan(a.i94cit) AND a.i94cit NOT IN
+         (SELECT TRY_CAST(code AS DOUBLE) FROM code_lists WHERE list_name = 'i94cntyl') THEN 'unknown_country' END,
+    CASE WHEN a.arrdate IS NOT NULL AND NOT isnan(a.arrdate) AND a.depdate IS NOT NULL AND NOT isnan(a.depdate)
+         AND a.depdate < a.arrdate THEN 'departure_before_arrival' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM arrival_records a
+)
+SELECT cicid, admnum, reasons FROM r WHERE len(reasons) > 0"""
+
+DATE_DIMENSION_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT x AS dateEvent FROM (
+    SELECT unnest([
+      CASE WHEN arrdate IS NULL OR isnan(arrdate) THEN NULL
+           ELSE DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END,
+      CASE WHEN depdate IS NULL OR isnan(depdate) THEN NULL
+           ELSE DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) END]) AS x
+    FROM arrival_records) WHERE x IS NOT NULL
+), s AS (SELECT min(dateEvent) AS lo, max(dateEvent) AS hi FROM d),
+g AS (SELECT CAST(unnest(generate_series(lo + 1, hi - 1, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM s
+      WHERE hi - lo >= 2)
+SELECT missing_date FROM g WHERE missing_date NOT IN (SELECT dateEvent FROM d)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.plans.arrival_reports import daily_state_counts
-from starforge.plans.warehouse import Warehouse
+from starforge.plans.warehouse import WAREHOUSE_WITH, Warehouse
 
 EPOCH_1970 = "1970-01-01"
 DAYS_PER_YEAR = 365.25
@@ -113,3 +113,55 @@ def temperature_trend_by_city(spark: SparkSession, root: str) -> DataFrame:
     )
     slope = F.when(F.col("__lo") < F.col("__hi"), F.lit(DAYS_PER_YEAR) * F.col("__cxy") / F.col("__vx"))
     return out.select("cityCode", "readings", slope.alias("slope_per_year"), "mean_temperature")
+
+
+# DuckDB statements of the reports above, used by the tests as independent definitions.
+MONTHLY_TEMPERATURE_BY_STATE_SQL = WAREHOUSE_WITH + """
+SELECT stateCode, Year, Month, count(*) AS readings, avg(AvgTemperature) AS avg_temperature,
+       min(AvgTemperature) AS min_temperature, max(AvgTemperature) AS max_temperature
+FROM temperatures GROUP BY ALL"""
+
+MONTHLY_TEMPERATURE_BY_CITY_SQL = WAREHOUSE_WITH + """
+SELECT cityCode, CAST(year(temperatureDate) AS INTEGER) AS year, CAST(month(temperatureDate) AS INTEGER) AS month,
+       count(DISTINCT temperatureDate) AS days, avg(AvgTemperature) AS avg_temperature
+FROM temperatures WHERE temperatureDate IS NOT NULL GROUP BY ALL"""
+
+STATE_DAY_ARRIVALS_TEMPERATURE_SQL = WAREHOUSE_WITH + """,
+a AS (SELECT i94addr AS state, stdArrdate AS day, count(*) AS arrivals FROM arrivals
+      WHERE stdArrdate IS NOT NULL GROUP BY ALL),
+t AS (SELECT stateCode, temperatureDate, avg(AvgTemperature) AS avg_temperature FROM temperatures
+      WHERE temperatureDate IS NOT NULL GROUP BY ALL)
+SELECT a.state, a.day, a.arrivals, t.avg_temperature
+FROM a LEFT JOIN t ON t.stateCode = a.state AND t.temperatureDate = a.day"""
+
+TEMPERATURE_DAY_GAPS_SQL = WAREHOUSE_WITH + """
+SELECT cityCode, CAST(year(temperatureDate) AS INTEGER) AS year, min(temperatureDate) AS first_day,
+       max(temperatureDate) AS last_day, count(DISTINCT temperatureDate) AS days_with_reading,
+       CAST(max(temperatureDate) - min(temperatureDate) + 1 - count(DISTINCT temperatureDate) AS BIGINT)
+         AS missing_days
+FROM temperatures WHERE temperatureDate IS NOT NULL GROUP BY ALL"""
+
+TEMPERATURE_DAILY_ANOMALY_SQL = WAREHOUSE_WITH + """,
+d AS (SELECT cityCode, temperatureDate, avg(AvgTemperature) AS temperature FROM temperatures
+      WHERE temperatureDate IS NOT NULL GROUP BY ALL),
+m AS (SELECT *, avg(temperature) OVER (PARTITION BY cityCode, month(temperatureDate)) AS month_mean FROM d)
+SELECT cityCode, temperatureDate, temperature, month_mean, temperature - month_mean AS anomaly FROM m"""
+
+TEMPERATURE_TREND_BY_CITY_SQL = WAREHOUSE_WITH + """,
+p AS (SELECT cityCode, CAST(temperatureDate - DATE '1970-01-01' AS DOUBLE) AS x, AvgTemperature AS y
+      FROM temperatures WHERE temperatureDate IS NOT NULL)
+SELECT cityCode, count(*) AS readings,
+       CASE WHEN count(DISTINCT x) >= 2 THEN 365.25 * regr_slope(y, x) END AS slope_per_year,
+       avg(y) AS mean_temperature
+FROM p GROUP BY ALL"""
+
+TEMPERATURE_ARRIVALS_CORRELATION_SQL = WAREHOUSE_WITH + """,
+a AS (SELECT i94addr AS state, stdArrdate AS day, count(*) AS arrivals FROM arrivals
+      WHERE stdArrdate IS NOT NULL GROUP BY ALL),
+t AS (SELECT stateCode, temperatureDate, avg(AvgTemperature) AS avg_temperature FROM temperatures
+      WHERE temperatureDate IS NOT NULL GROUP BY ALL),
+j AS (SELECT a.state, CAST(a.arrivals AS DOUBLE) AS x, t.avg_temperature AS y FROM a
+      JOIN t ON t.stateCode = a.state AND t.temperatureDate = a.day)
+SELECT state, count(*) AS days,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM j GROUP BY ALL"""

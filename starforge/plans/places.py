@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.scalars import composite_key, nan_to_null, present, split_part_double, suffix
-from starforge.plans.warehouse import Warehouse
+from starforge.plans.warehouse import WAREHOUSE_WITH, Warehouse
 
 
 def city_race_share(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +77,43 @@ def city_locations_from_airports(spark: SparkSession, root: str) -> DataFrame:
         F.avg("lon").alias("mean_longitude"),
         F.avg("lat").alias("mean_latitude"),
     )
+
+
+# DuckDB statements of the reports above, used by the tests as independent definitions.
+CITY_RACE_SHARE_SQL = """
+WITH p AS (SELECT DISTINCT City || '_' || state_code AS city_code, Race AS race, count FROM city_demographics),
+q AS (SELECT *, sum(count) OVER (PARTITION BY city_code) AS tot FROM p WHERE city_code IS NOT NULL)
+SELECT city_code, race, count, CASE WHEN tot <> 0 THEN count / tot END AS share FROM q"""
+
+STATE_POPULATION_BY_RACE_SQL = """
+WITH r AS (SELECT DISTINCT City, state_code, Race, count FROM city_demographics)
+SELECT state_code, Race AS race, CAST(sum(count) AS BIGINT) AS people, count(DISTINCT City) AS cities
+FROM r GROUP BY ALL"""
+
+AIRPORTS_BY_STATE_TYPE_SQL = WAREHOUSE_WITH + """
+SELECT state_code, type, count(*) AS facilities FROM airports GROUP BY ALL"""
+
+AIRPORT_ELEVATION_BY_STATE_SQL = """
+WITH u AS (SELECT DISTINCT * FROM airport_codes WHERE iso_country = 'US'),
+v AS (SELECT right(iso_region, 2) AS state_code,
+             CASE WHEN isnan(elevation_ft) THEN NULL ELSE elevation_ft END AS e FROM u)
+SELECT state_code, count(*) AS facilities, count(e) AS with_elevation, avg(e) AS avg_elevation_ft,
+       min(e) AS min_elevation_ft, max(e) AS max_elevation_ft
+FROM v GROUP BY ALL"""
+
+CITY_SUMMARY_BY_STATE_SQL = WAREHOUSE_WITH + """
+SELECT state_code, count(DISTINCT city_code) AS cities, CAST(sum(total_population) AS BIGINT) AS population,
+  sum(foreign_born) FILTER (WHERE foreign_born IS NOT NULL AND total_population IS NOT NULL)
+    / sum(total_population) FILTER (WHERE foreign_born IS NOT NULL AND total_population IS NOT NULL)
+    AS foreign_born_share,
+  min(median_age) AS min_median_age, max(median_age) AS max_median_age
+FROM cities GROUP BY ALL"""
+
+CITY_LOCATIONS_FROM_AIRPORTS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM airport_codes WHERE iso_country = 'US' AND municipality IS NOT NULL),
+p AS (SELECT municipality || '_' || right(iso_region, 2) AS city_code,
+             TRY_CAST(trim(split_part(coordinates, ',', 1)) AS DOUBLE) AS lon,
+             TRY_CAST(trim(CASE WHEN strpos(coordinates, ',') > 0
+                  THEN substr(coordinates, strpos(coordinates, ',') + 1) END) AS DOUBLE) AS lat FROM u)
+SELECT city_code, count(*) AS facilities, avg(lon) AS mean_longitude, avg(lat) AS mean_latitude
+FROM p WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY ALL"""

@@ -88,3 +88,27 @@ def preview_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable five-row preview of the raw arrival records, ordered by record number first."""
     raw = Warehouse(spark, root).raw.arrival_records
     return preview(raw, 5, raw.columns)
+
+
+# DuckDB statements of the profiles above, used by the tests as independent definitions.
+_DOUBLE_COLUMNS = ["cicid", "i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate", "i94bir",
+                   "i94visa", "count", "biryear", "admnum"]
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev, min(v) AS min, max(v) AS max
+FROM (SELECT CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END AS v FROM arrival_records)"""
+    for c in _DOUBLE_COLUMNS
+)
+
+_ARRIVAL_COLUMNS = [
+    "cicid", "i94yr", "i94mon", "i94cit", "i94res", "i94port", "arrdate", "i94mode", "i94addr", "depdate",
+    "i94bir", "i94visa", "count", "dtadfile", "visapost", "occup", "entdepa", "entdepd", "entdepu", "matflag",
+    "biryear", "dtaddto", "gender", "insnum", "airline", "admnum", "fltno", "visatype",
+]
+
+PREVIEW_ARRIVALS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY "
+    + ", ".join(f'"{c}" ASC NULLS FIRST' for c in _ARRIVAL_COLUMNS)
+    + ") AS INTEGER) AS rank, * FROM arrival_records QUALIFY rank <= 5"
+)

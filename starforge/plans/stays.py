@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import text_to_date
 from starforge.functions.scalars import present, truncate_to_int
-from starforge.plans.warehouse import Warehouse
+from starforge.plans.warehouse import WAREHOUSE_WITH, Warehouse
 
 # Relative accuracy parameter of the approximate percentile sketch: the rank
 # error is at most 1 / APPROX_ACCURACY of the group size.
@@ -106,3 +106,41 @@ def approx_stay_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# DuckDB statements of the reports above, used by the tests as independent definitions.
+_STAYS = WAREHOUSE_WITH + """,
+st AS (SELECT *, CAST(stdDepdate - stdArrdate AS INTEGER) AS stay_days FROM arrivals
+       WHERE stdArrdate IS NOT NULL AND stdDepdate IS NOT NULL AND stdDepdate >= stdArrdate)
+"""
+
+STAY_LENGTH_BY_STATE_SQL = _STAYS + """
+SELECT i94addr AS state, count(*) AS stays, avg(stay_days) AS avg_stay_days,
+       quantile_cont(stay_days, 0.5) AS median_stay_days, max(stay_days) AS max_stay_days
+FROM st GROUP BY ALL"""
+
+STAY_LENGTH_BY_COUNTRY_SQL = _STAYS + """
+SELECT i94cit AS country_code, descI94cit AS country, count(*) AS stays, avg(stay_days) AS avg_stay_days,
+       quantile_cont(stay_days, 0.5) AS median_stay_days
+FROM st GROUP BY ALL"""
+
+STAY_LENGTH_HISTOGRAM_SQL = """
+WITH s AS (
+  SELECT TRY_CAST(trunc(i94visa) AS INTEGER) AS visa, floor(depdate) - floor(arrdate) AS d
+  FROM arrival_records
+  WHERE arrdate IS NOT NULL AND NOT isnan(arrdate) AND depdate IS NOT NULL AND NOT isnan(depdate)
+    AND floor(depdate) - floor(arrdate) >= 0
+), b AS (
+  SELECT visa,
+    CASE WHEN d = 0 THEN '0' WHEN d <= 3 THEN '1-3' WHEN d <= 7 THEN '4-7' WHEN d <= 14 THEN '8-14'
+         WHEN d <= 30 THEN '15-30' WHEN d <= 90 THEN '31-90' WHEN d <= 180 THEN '91-180' ELSE '181+' END AS bin,
+    CAST(CASE WHEN d = 0 THEN 1 WHEN d <= 3 THEN 2 WHEN d <= 7 THEN 3 WHEN d <= 14 THEN 4
+         WHEN d <= 30 THEN 5 WHEN d <= 90 THEN 6 WHEN d <= 180 THEN 7 ELSE 8 END AS INTEGER) AS bin_order
+  FROM s
+)
+SELECT visa, bin, bin_order, count(*) AS stays FROM b GROUP BY ALL"""
+
+STAYS_PAST_ADMIT_UNTIL_SQL = WAREHOUSE_WITH + """,
+c AS (SELECT i94addr AS state, visatype, stdDepdate, try_strptime(dtaddto, '%m%d%Y')::DATE AS until FROM arrivals)
+SELECT state, visatype, count(*) AS checked, count(*) FILTER (WHERE stdDepdate > until) AS late_departures
+FROM c WHERE stdDepdate IS NOT NULL AND until IS NOT NULL GROUP BY ALL"""

@@ -36,7 +36,7 @@ from starforge.operators.impute import impute_mean, impute_ratio
 from starforge.operators.lookup import CodeLists, decode, encode_label
 from starforge.operators.quality import orphan_keys
 from starforge.schemas import ARRIVAL_RECORDS
-from starforge.sources.labels import parse_label_file
+from starforge.sources.labels import CODE_LISTS_SQL, parse_label_file
 from starforge.sources.tables import RawTables
 
 # Names of the four code lists in the label file.
@@ -267,3 +267,134 @@ class Warehouse:
 
     def date_dimension(self) -> DataFrame:
         return build_date_dimension(self.raw.arrival_records)
+
+
+# DuckDB definition of the arrivals fact (CTE ``arrivals``, after ``code_lists``),
+# used by the tests as an independent statement of ``build_arrivals``.
+ARRIVALS_SQL = r"""
+arrivals AS (
+  WITH typed AS (
+    SELECT r.*,
+      TRY_CAST(CASE WHEN isnan(r.cicid) THEN NULL ELSE trunc(r.cicid) END AS INTEGER) AS cicid_i,
+      TRY_CAST(CASE WHEN isnan(r.i94yr) THEN NULL ELSE trunc(r.i94yr) END AS INTEGER) AS i94yr_i,
+      TRY_CAST(CASE WHEN isnan(r.i94mon) THEN NULL ELSE trunc(r.i94mon) END AS INTEGER) AS i94mon_i,
+      TRY_CAST(CASE WHEN isnan(r.i94cit) THEN NULL ELSE trunc(r.i94cit) END AS INTEGER) AS i94cit_i,
+      TRY_CAST(CASE WHEN isnan(r.i94res) THEN NULL ELSE trunc(r.i94res) END AS INTEGER) AS i94res_i
+    FROM arrival_records r
+  ), modes AS (
+    SELECT TRY_CAST(code AS DOUBLE) AS m, min(label) AS label FROM code_lists
+    WHERE list_name = 'i94model' GROUP BY 1
+  )
+  SELECT t.cicid_i AS cicid, t.i94yr_i AS i94yr, t.i94mon_i AS i94mon, t.i94cit_i AS i94cit,
+    t.i94res_i AS i94res, t.i94port, t.arrdate, t.i94mode,
+    CASE WHEN s.label IS NULL THEN '99' ELSE t.i94addr END AS i94addr,
+    t.depdate, t.i94bir, t.i94visa, t.count, t.dtadfile, t.visapost, t.occup, t.entdepa, t.entdepd,
+    t.entdepu, t.matflag, t.biryear, t.dtaddto, t.gender, t.insnum, t.airline, t.admnum, t.fltno, t.visatype,
+    c1.label AS descI94cit, c2.label AS descI94res, p.label AS newI94port,
+    coalesce(m.label, 'Not reported') AS descrI94mode,
+    coalesce(s.label, 'All Other Codes') AS descrI94addr,
+    CASE WHEN t.arrdate IS NULL OR isnan(t.arrdate) THEN NULL
+         ELSE DATE '1960-01-01' + CAST(floor(t.arrdate) AS INTEGER) END AS stdArrdate,
+    CASE WHEN t.depdate IS NULL OR isnan(t.depdate) THEN NULL
+         ELSE DATE '1960-01-01' + CAST(floor(t.depdate) AS INTEGER) END AS stdDepdate
+  FROM typed t
+  LEFT JOIN code_lists c1 ON c1.list_name = 'i94cntyl' AND c1.code = CAST(t.i94cit_i AS VARCHAR)
+  LEFT JOIN code_lists c2 ON c2.list_name = 'i94cntyl' AND c2.code = CAST(t.i94res_i AS VARCHAR)
+  LEFT JOIN code_lists p ON p.list_name = 'i94prtl' AND p.code = t.i94port
+  LEFT JOIN modes m ON m.m = t.i94mode
+  LEFT JOIN code_lists s ON s.list_name = 'i94addrl' AND s.code = t.i94addr
+)"""
+
+
+# DuckDB definition of the temperatures fact (CTE ``temperatures``, after ``code_lists``).
+TEMPERATURES_SQL = r"""
+temperatures AS (
+  WITH us AS (
+    SELECT DISTINCT State, City, Month, Day, Year, AvgTemperature FROM city_temperature WHERE Country = 'US'
+  ), states AS (
+    SELECT label, min(code) AS code FROM code_lists WHERE list_name = 'i94addrl' GROUP BY label
+  ), keyed AS (
+    SELECT us.*, coalesce(a.code, b.code) AS stateCode
+    FROM us
+    LEFT JOIN states a ON a.label = upper(us.State)
+    LEFT JOIN states b ON b.label = regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+        upper(us.State), '^NORTH ', 'N. '), '^SOUTH ', 'S. '), '^EAST ', 'E. '), '^WEST ', 'W. ')
+  )
+  SELECT Month, Day, Year, AvgTemperature, stateCode, City || '_' || stateCode AS cityCode,
+         try_strptime(CAST(Year AS VARCHAR) || '-' || lpad(CAST(Month AS VARCHAR), 2, '0') || '-'
+                      || lpad(CAST(Day AS VARCHAR), 2, '0'), '%Y-%m-%d')::DATE AS temperatureDate
+  FROM keyed
+  WHERE Month IS NOT NULL AND Day IS NOT NULL AND Year IS NOT NULL AND AvgTemperature IS NOT NULL
+    AND NOT isnan(AvgTemperature) AND stateCode IS NOT NULL AND City IS NOT NULL
+)"""
+
+# DuckDB definition of the city dimension (CTE ``cities``).
+CITIES_SQL = r"""
+cities AS (
+  WITH m AS (
+    SELECT avg(CASE WHEN isnan(average_household_size) THEN NULL ELSE average_household_size END) AS hh,
+           avg(number_of_veterans) AS vet, avg(foreign_born) AS fb, avg(male_population) AS male,
+           avg(total_population) AS tot
+    FROM city_demographics
+  ), filled AS (
+    SELECT d.City, d.State, d.median_age,
+      coalesce(d.male_population, TRY_CAST(trunc(d.total_population * m.male / m.tot) AS BIGINT)) AS male_population,
+      d.female_population, d.total_population,
+      coalesce(d.number_of_veterans, TRY_CAST(trunc(d.total_population * m.vet / m.tot) AS BIGINT)) AS number_of_veterans,
+      coalesce(d.foreign_born, TRY_CAST(trunc(d.total_population * m.fb / m.tot) AS BIGINT)) AS foreign_born,
+      coalesce(CASE WHEN isnan(d.average_household_size) THEN NULL ELSE d.average_household_size END, m.hh)
+        AS average_household_size,
+      d.state_code
+    FROM city_demographics d CROSS JOIN m
+  )
+  SELECT DISTINCT City, State, median_age, male_population,
+    coalesce(female_population, total_population - male_population) AS female_population,
+    total_population, number_of_veterans, foreign_born, average_household_size, state_code,
+    City || '_' || state_code AS city_code
+  FROM filled
+)"""
+
+# DuckDB definition of the US airport dimension (CTE ``airports``).
+AIRPORTS_SQL = r"""
+airports AS (
+  WITH us AS (
+    SELECT *,
+      round_even(TRY_CAST(trim(split_part(coordinates, ',', 1)) AS DOUBLE) * 100, 0) / 100 AS lon,
+      round_even(TRY_CAST(trim(CASE WHEN strpos(coordinates, ',') > 0
+                 THEN substr(coordinates, strpos(coordinates, ',') + 1) END) AS DOUBLE) * 100, 0) / 100 AS lat,
+      coalesce(municipality, '(' || name || ')') AS muni
+    FROM airport_codes WHERE iso_country = 'US'
+  )
+  SELECT DISTINCT ident, type, name, CAST(coalesce(elevation_ft, 0.0) AS VARCHAR) AS elevation_ft,
+    iso_country, iso_region, muni AS municipality, coalesce(gps_code, ident) AS gps_code,
+    coalesce(iata_code, right(ident, 3)) AS iata_code, coalesce(local_code, ident) AS local_code,
+    CAST(abs(lat) AS VARCHAR) || CASE WHEN lat > 0 THEN 'N' ELSE 'S' END AS latitude,
+    CAST(abs(lon) AS VARCHAR) || CASE WHEN lon > 0 THEN 'E' ELSE 'W' END AS longitude,
+    right(iso_region, 2) AS state_code, muni || '_' || right(iso_region, 2) AS city_code
+  FROM us
+)"""
+
+# Prefix of every statement that reads the decoded facts and dimensions.
+WAREHOUSE_WITH = ("WITH " + CODE_LISTS_SQL + "," + ARRIVALS_SQL + "," + TEMPERATURES_SQL + "," + CITIES_SQL
+                  + "," + AIRPORTS_SQL + "\n")
+
+BUILD_TEMPERATURES_SQL = WAREHOUSE_WITH + "SELECT * FROM temperatures"
+BUILD_CITIES_SQL = WAREHOUSE_WITH + "SELECT * FROM cities"
+BUILD_AIRPORTS_SQL = WAREHOUSE_WITH + "SELECT * FROM airports"
+BUILD_POPULATION_SQL = (
+    "SELECT DISTINCT City || '_' || state_code AS city_code, Race AS race, count FROM city_demographics"
+)
+BUILD_DATE_DIMENSION_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT x AS dateEvent FROM (
+    SELECT unnest([
+      CASE WHEN arrdate IS NULL OR isnan(arrdate) THEN NULL
+           ELSE DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END,
+      CASE WHEN depdate IS NULL OR isnan(depdate) THEN NULL
+           ELSE DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) END]) AS x
+    FROM arrival_records) WHERE x IS NOT NULL
+)
+SELECT dateEvent, CAST(day(dateEvent) AS INTEGER) AS day, CAST(week(dateEvent) AS INTEGER) AS week,
+  CAST(month(dateEvent) AS INTEGER) AS month, CAST(year(dateEvent) AS INTEGER) AS year,
+  CAST(dayofweek(dateEvent) + 1 AS INTEGER) AS weekday
+FROM d"""

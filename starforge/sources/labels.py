@@ -85,3 +85,29 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
     """The label file as stored line rows."""
     return spark.read.schema(LABEL_LINES).parquet(path)
+
+
+# DuckDB definition of the code-list table over the ``label_lines`` table, used
+# by the tests as an independent statement of the parse (as a CTE named code_lists).
+CODE_LISTS_SQL = r"""
+code_lists AS (
+  WITH text_all AS (
+    SELECT string_agg(regexp_replace(line, '\r$', ''), chr(10) ORDER BY line_no) AS t FROM label_lines
+  ), no_comments AS (
+    SELECT regexp_replace(t, '(?s)/\*.*?\*/', '', 'g') AS t FROM text_all
+  ), blocks AS (
+    SELECT unnest(regexp_extract_all(t, '(?i)\bvalue\s+\$?(\w+)((?:''(?:[^'']|'''')*''|[^'';])*);', 0)) AS b
+    FROM no_comments
+  ), pairs AS (
+    SELECT regexp_extract(b, '(?i)\bvalue\s+\$?(\w+)', 1) AS list_name,
+           unnest(regexp_extract_all(b, '(\d+|''(?:[^'']|'''')*'')[ \t]*=[ \t]*(''(?:[^'']|'''')*'')', 1)) AS c,
+           unnest(regexp_extract_all(b, '(\d+|''(?:[^'']|'''')*'')[ \t]*=[ \t]*(''(?:[^'']|'''')*'')', 2)) AS l
+    FROM blocks
+  )
+  SELECT list_name,
+         CASE WHEN c LIKE '''%' THEN replace(c[2:-2], '''''', '''') ELSE c END AS code,
+         replace(l[2:-2], '''''', '''') AS label
+  FROM pairs
+)"""
+
+PARSE_LABEL_FILE_SQL = "WITH " + CODE_LISTS_SQL + " SELECT list_name, code, label FROM code_lists"

@@ -239,6 +239,10 @@ def quality_checks(cities: DataFrame, temperatures: DataFrame) -> DataFrame:
     )
 
 
+# Code lists already materialised, by (application id, label file path).
+_CODE_LISTS: dict[tuple[str, str], CodeLists] = {}
+
+
 class Warehouse:
     """Raw inputs under one folder, with the code lists parsed once and shared by every plan."""
 
@@ -248,7 +252,11 @@ class Warehouse:
 
     @cached_property
     def codes(self) -> CodeLists:
-        return CodeLists.materialise(self.spark, parse_label_file(self.raw.label_lines))
+        """The parsed code lists, materialised once per Spark application and label file."""
+        key = (self.spark.sparkContext.applicationId, self.raw.path("label_lines"))
+        if key not in _CODE_LISTS:
+            _CODE_LISTS[key] = CodeLists.materialise(self.spark, parse_label_file(self.raw.label_lines))
+        return _CODE_LISTS[key]
 
     def arrivals(self, decodes: Iterable[str] = ARRIVAL_DECODES) -> DataFrame:
         return build_arrivals(self.raw.arrival_records, self.codes, decodes)

@@ -14,6 +14,7 @@ from starforge.functions.scalars import (
     number_to_text,
     present,
     round_half_even,
+    split_coordinates,
     split_part_double,
     suffix,
     text_of_number,
@@ -31,6 +32,7 @@ __all__ = [
     "number_to_text",
     "present",
     "round_half_even",
+    "split_coordinates",
     "split_part_double",
     "suffix",
     "text_of_number",

@@ -75,6 +75,15 @@ def split_part_double(c: Column | str, index: int, sep: str = ",") -> Column:
     return F.trim(F.get(parts, index)).try_cast("double")
 
 
+def split_coordinates(c: Column | str, sep: str = ",") -> tuple[Column, Column]:
+    """``(longitude, latitude)`` from ``"<longitude>, <latitude>"`` text, split at the first separator.
+
+    Longitude comes first. Each part is trimmed and read as a double; a missing or
+    unreadable part gives NULL.
+    """
+    return split_part_double(c, 0, sep), split_part_double(c, 1, sep)
+
+
 def text_of_number(c: Column | str) -> Column:
     """Render a double code as text: whole numbers without decimals, others as Spark prints them."""
     c = col_of(c)

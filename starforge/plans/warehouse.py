@@ -19,11 +19,12 @@ from starforge.functions.scalars import (
     hemisphere_label,
     number_to_text,
     round_half_even,
-    split_part_double,
+    split_coordinates,
     suffix,
     truncate_to_int,
 )
 from starforge.operators.clean import (
+    backfill_columns,
     bucket_unknown,
     dedupe_rows,
     drop_incomplete,
@@ -35,6 +36,7 @@ from starforge.operators.clean import (
 from starforge.operators.impute import impute_mean, impute_ratio
 from starforge.operators.lookup import CodeLists, decode, encode_label
 from starforge.operators.quality import orphan_keys
+from starforge.operators.sets import stack_columns
 from starforge.schemas import ARRIVAL_RECORDS
 from starforge.sources.labels import CODE_LISTS_SQL, parse_label_file
 from starforge.sources.tables import RawTables
@@ -116,12 +118,8 @@ def arrival_dates(raw: DataFrame) -> DataFrame:
     Both dates of a row come from one scan (an array exploded per row), and the
     distinct is pre-aggregated on the map side, so only distinct dates shuffle.
     """
-    both = F.array(epoch_days_to_date("arrdate"), epoch_days_to_date("depdate"))
-    return (
-        raw.select(F.explode(both).alias("dateEvent"))
-        .where(F.col("dateEvent").isNotNull())
-        .distinct()
-    )
+    dated = raw.select(epoch_days_to_date("arrdate").alias("a"), epoch_days_to_date("depdate").alias("d"))
+    return stack_columns(dated, ["a", "d"], "dateEvent").where(F.col("dateEvent").isNotNull()).distinct()
 
 
 def build_date_dimension(raw: DataFrame) -> DataFrame:
@@ -204,8 +202,7 @@ AIRPORT_COLUMNS = [
 def build_airports(raw: DataFrame) -> DataFrame:
     """US airport dimension with formatted coordinates, filled codes and derived keys."""
     us = filter_equals(raw, "iso_country", "US")
-    lon = round_half_even(split_part_double("coordinates", 0))
-    lat = round_half_even(split_part_double("coordinates", 1))
+    lon, lat = (round_half_even(c) for c in split_coordinates("coordinates"))
     df = us.withColumns(
         {
             "latitude": hemisphere_label(lat, "N", "S"),
@@ -213,12 +210,8 @@ def build_airports(raw: DataFrame) -> DataFrame:
         }
     )
     df = fill_constant(df, {"elevation_ft": 0.0}).withColumn("elevation_ft", number_to_text("elevation_ft"))
-    df = df.withColumns(
-        {
-            "gps_code": F.coalesce("gps_code", "ident"),
-            "local_code": F.coalesce("local_code", "ident"),
-            "iata_code": F.coalesce(F.col("iata_code"), suffix("ident", 3)),
-        }
+    df = backfill_columns(
+        df, "ident", {"gps_code": F.col("ident"), "local_code": F.col("ident"), "iata_code": suffix("ident", 3)}
     )
     df = fill_from_column(df, "municipality", "name")
     df = df.withColumn("state_code", suffix("iso_region", 2))

@@ -107,3 +107,28 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     integer; with it, a filter on a partition column prunes directories.
     """
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def row_count_audit(df: DataFrame, write) -> int:
+    """Run ``write`` on ``df`` with a row counter attached; returns the rows that write wrote.
+
+    ``write`` receives the observed DataFrame, e.g.
+    ``row_count_audit(df, lambda d: d.write.mode("append").parquet(path))``.
+    """
+    out, obs = observed_write(df)
+    write(out)
+    return _count(obs)
+
+
+def literal_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small table from literal rows with a declared schema (seed rows, fixtures)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL whose ``{name}`` placeholders refer to the given DataFrames.
+
+    Spark binds each DataFrame to the query itself, so no temporary view is left
+    behind in the session.
+    """
+    return spark.sql(query, **tables)

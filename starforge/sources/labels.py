@@ -143,6 +143,11 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     return parse_label_text(texts)
 
 
+def read_code_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Code lists from a label file stored as ``(line_no, line)`` Parquet rows at ``path``."""
+    return parse_label_file(read_label_lines(spark, path))
+
+
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
     """The label file as stored line rows."""
     return spark.read.schema(LABEL_LINES).parquet(path)

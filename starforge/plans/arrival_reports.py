@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import epoch_days_to_date, text_to_date
 from starforge.functions.scalars import truncate_to_int
 from starforge.operators.lookup import bounded_broadcast
+from starforge.plans.checks import LATE_AFTER_DAYS
 from starforge.plans.warehouse import PORT_LIST, STATE_LIST, STATE_OTHER_CODE, WAREHOUSE_WITH, Warehouse
 
 # Labels of the three visa categories, by i94visa code.
@@ -342,6 +344,43 @@ def sample_arrivals_by_state(spark: SparkSession, root: str, fraction: float = 0
 
 
 
+def file_lag_by_port(spark: SparkSession, root: str) -> DataFrame:
+    """Per port of entry, how long records take to reach the files after arrival.
+
+    lag_days is the file date (``dtadfile``) minus the arrival date, over records
+    with both; median_lag_days is exact (a count per distinct lag is kept per port,
+    so the busiest port costs no more memory than its number of distinct lags).
+    """
+    raw = Warehouse(spark, root).raw.arrival_records
+    lag = F.datediff(text_to_date("dtadfile", "yyyyMMdd"), epoch_days_to_date("arrdate"))
+    dated = raw.where(F.col("i94port").isNotNull()).select("i94port", lag.alias("lag"))
+    return dated.groupBy("i94port").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("lag").alias("dated_records"),
+        F.percentile(F.col("lag"), F.lit(0.5)).alias("median_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        F.count(F.when(F.col("lag") > LATE_AFTER_DAYS, F.lit(1))).alias("late_records"),
+    )
+
+
+# Countries listed per state by top_countries_by_state.
+TOP_COUNTRIES = 5
+
+
+def top_countries_by_state(spark: SparkSession, root: str, top: int = TOP_COUNTRIES) -> DataFrame:
+    """The ``top`` citizenship countries of each destination state's arrivals, ranked 1 to ``top``.
+
+    Ties go to the smaller country code; records without a citizenship code are
+    not ranked. Ranking runs over per-(state, country) counts.
+    """
+    a = Warehouse(spark, root).arrivals(["state", "country"]).where(F.col("i94cit").isNotNull())
+    counts = a.groupBy(F.col("i94addr").alias("state"), F.col("i94cit").alias("country_code"),
+                       F.col("descI94cit").alias("country")).agg(F.count(F.lit(1)).alias("arrivals"))
+    w = Window.partitionBy("state").orderBy(F.desc("arrivals"), F.asc("country_code"))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return ranked.select("state", "rank", "country_code", "country", "arrivals")
+
+
 # DuckDB statements of the reports above, used by the tests as independent definitions.
 ARRIVALS_BY_STATE_MONTH_SQL = WAREHOUSE_WITH + """
 SELECT i94addr AS state, CAST(year(stdArrdate) AS INTEGER) AS year, CAST(month(stdArrdate) AS INTEGER) AS month,
@@ -469,3 +508,21 @@ ps AS (
 SELECT a.i94port, ps.port_state, count(*) AS arrivals,
        count(*) FILTER (WHERE a.i94addr <> ps.port_state) AS other_state
 FROM arrivals a JOIN ps ON ps.i94port = a.i94port GROUP BY ALL"""
+
+FILE_LAG_BY_PORT_SQL = """
+WITH l AS (
+  SELECT i94port, try_strptime(dtadfile, '%Y%m%d')::DATE
+         - (CASE WHEN arrdate IS NULL OR isnan(arrdate) THEN NULL
+                 ELSE DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END) AS lag
+  FROM arrival_records WHERE i94port IS NOT NULL
+)
+SELECT i94port, count(*) AS records, count(lag) AS dated_records, quantile_cont(lag, 0.5) AS median_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days, count(*) FILTER (WHERE lag > 30) AS late_records
+FROM l GROUP BY ALL"""
+
+TOP_COUNTRIES_BY_STATE_SQL = WAREHOUSE_WITH + """,
+c AS (SELECT i94addr AS state, i94cit AS country_code, descI94cit AS country, count(*) AS arrivals
+      FROM arrivals WHERE i94cit IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY arrivals DESC, country_code ASC) AS INTEGER)
+        AS rank FROM c)
+SELECT state, rank, country_code, country, arrivals FROM r WHERE rank <= 5"""

@@ -43,6 +43,8 @@ ORACLE_SQL: dict[str, str] = {
     "rolling_7day_arrivals": ar.ROLLING_7DAY_ARRIVALS_SQL,
     "arrivals_per_capita_by_state": ar.ARRIVALS_PER_CAPITA_BY_STATE_SQL,
     "port_state_mismatch": ar.PORT_STATE_MISMATCH_SQL,
+    "file_lag_by_port": ar.FILE_LAG_BY_PORT_SQL,
+    "top_countries_by_state": ar.TOP_COUNTRIES_BY_STATE_SQL,
     "stay_length_by_state": st.STAY_LENGTH_BY_STATE_SQL,
     "stay_length_by_country": st.STAY_LENGTH_BY_COUNTRY_SQL,
     "stay_length_histogram": st.STAY_LENGTH_HISTOGRAM_SQL,

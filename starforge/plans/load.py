@@ -213,12 +213,10 @@ def read_partitioned_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Referential checks between the stored cities and temperatures, saved as CSV and read back."""
+    """Referential checks between the built cities and temperatures, saved as CSV reports and read back."""
     w = Warehouse(spark, root)
     out = run_folder(spark, "quality")
-    write_overwrite(w.cities(), table_path(out, "cities"))
-    write_partitioned(w.temperatures(), table_path(out, "temperatures"), TEMPERATURES_PARTITIONS)
-    save_quality_reports(w, out, read_stored(spark, out, "cities"), read_stored(spark, out, "temperatures"))
+    save_quality_reports(w, out, w.cities(), w.temperatures())
     return read_quality_report(spark, out)
 
 

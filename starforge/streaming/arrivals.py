@@ -128,8 +128,11 @@ def finalised_daily_state_counts(stream: DataFrame, codes: CodeLists, out: str,
                                  available_now: bool = True) -> StreamingQuery:
     """Daily arrivals per state, emitted once the watermark passes the day; later records are dropped.
 
-    Event time is the arrival day. State for a day is dropped when it is
-    emitted, so the state store holds only the days inside the tolerance.
+    Event time is the arrival day. A day is emitted, and its state dropped, in
+    the first batch whose watermark has passed it; a record for that day is
+    dropped once the previous batch's watermark has passed it (Spark judges late
+    rows against the previous batch's watermark). The state store holds only the
+    days inside the tolerance.
     """
     a = with_arrival_state(stream, codes).withColumn(
         "__event", epoch_days_to_date("arrdate").cast("timestamp")

@@ -65,14 +65,17 @@ def append_new_dates(spark: SparkSession, dates: DataFrame, path: str) -> tuple[
     return new, written
 
 
-def save_quality_reports(w: Warehouse, out: str, cities: DataFrame, temperatures: DataFrame) -> int:
-    """Run the referential checks on stored tables and save each check's keys as headed CSV."""
+def save_quality_reports(out: str, cities: DataFrame, temperatures: DataFrame) -> int:
+    """Run the referential checks between cities and temperatures; save each check's keys as headed CSV.
+
+    Each report's filter on the check name is pushed into its branch of the
+    checks' union, so each write computes only its own check.
+    """
     checks = quality_checks(cities, temperatures)
     written = 0
     for name in ("states_without_temperatures", "temperature_cities_without_city"):
         keys = checks.where(F.col("check_name") == name).select("key")
         written += write_csv_report(keys, table_path(out, f"reports/{name}"))
-    written += write_csv_report(unlinked_ports_frame(w), table_path(out, "reports/unlinked_ports"))
     return written
 
 
@@ -90,7 +93,8 @@ def load_warehouse(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     }
     _, written["dateevents"] = append_new_dates(spark, arrival_dates(w.raw.arrival_records),
                                                 table_path(out, "dateevents"))
-    save_quality_reports(w, out, read_stored(spark, out, "cities"), read_stored(spark, out, "temperatures"))
+    save_quality_reports(out, read_stored(spark, out, "cities"), read_stored(spark, out, "temperatures"))
+    write_csv_report(unlinked_ports_frame(w), table_path(out, "reports/unlinked_ports"))
     return written
 
 
@@ -216,7 +220,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Referential checks between the built cities and temperatures, saved as CSV reports and read back."""
     w = Warehouse(spark, root)
     out = run_folder(spark, "quality")
-    save_quality_reports(w, out, w.cities(), w.temperatures())
+    save_quality_reports(out, w.cities(), w.temperatures())
     return read_quality_report(spark, out)
 
 

@@ -50,3 +50,15 @@ def impute_ratio(df: DataFrame, cols: Iterable[str], base: str) -> DataFrame:
     return withm.withColumns(
         {c: F.coalesce(F.col(c), ratio_estimate(base, c)).cast(dict(df.dtypes)[c]) for c in cols}
     ).drop(*[f"__mean_{c}" for c in [*cols, base]])
+
+
+def impute_means_and_ratios(df: DataFrame, mean_cols: Iterable[str], ratio_cols: Iterable[str],
+                            base: str) -> DataFrame:
+    """``impute_mean`` on ``mean_cols`` and ``impute_ratio`` on ``ratio_cols`` from a single aggregate pass."""
+    mean_cols, ratio_cols = list(mean_cols), list(ratio_cols)
+    every = list(dict.fromkeys([*mean_cols, *ratio_cols, base]))
+    withm = _with_means(df, every)
+    types = dict(df.dtypes)
+    filled = {c: F.coalesce(nan_to_null(F.col(c)), F.col(f"__mean_{c}")) for c in mean_cols}
+    filled.update({c: F.coalesce(F.col(c), ratio_estimate(base, c)).cast(types[c]) for c in ratio_cols})
+    return withm.withColumns(filled).drop(*[f"__mean_{c}" for c in every])

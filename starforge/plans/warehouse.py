@@ -33,7 +33,7 @@ from starforge.operators.clean import (
     filter_equals,
     impute_remainder,
 )
-from starforge.operators.impute import impute_mean, impute_ratio
+from starforge.operators.impute import impute_means_and_ratios
 from starforge.operators.lookup import CodeLists, decode, encode_label
 from starforge.operators.quality import orphan_keys
 from starforge.operators.sets import stack_columns
@@ -175,10 +175,13 @@ CITY_COLUMNS = [
 def build_cities(raw: DataFrame) -> DataFrame:
     """City dimension from city-by-race rows, with missing counts and household size imputed.
 
-    Means are taken over all input rows, so a city weighs once per race row.
+    Means are taken over all input rows, so a city weighs once per race row; all
+    of them come from one aggregate pass, joined back as a one-row broadcast.
     """
-    df = impute_mean(raw, ["average_household_size"])
-    df = impute_ratio(df, ["number_of_veterans", "foreign_born", "male_population"], "total_population")
+    df = impute_means_and_ratios(
+        raw, ["average_household_size"], ["number_of_veterans", "foreign_born", "male_population"],
+        "total_population",
+    )
     df = impute_remainder(df, "female_population", "total_population", "male_population")
     df = df.withColumn("city_code", composite_key("City", "state_code"))
     return df.select(*CITY_COLUMNS).distinct()

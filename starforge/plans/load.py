@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from starforge.config import run_folder
 from starforge.plans.checks import unlinked_ports_frame
-from starforge.plans.warehouse import Warehouse, arrival_dates, build_arrivals, date_events, quality_checks
+from starforge.plans.warehouse import (
+    WAREHOUSE_WITH,
+    Warehouse,
+    arrival_dates,
+    build_arrivals,
+    date_events,
+    quality_checks,
+)
 from starforge.schemas import (
     DATE_EVENTS,
     IMMIGRATIONS_PARTITIONS,
@@ -229,3 +236,37 @@ def unlinked_ports(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(run_folder(spark, "reports"), "unlinked_ports")
     write_csv_report(unlinked_ports_frame(Warehouse(spark, root)), path)
     return read_csv(spark, path, schema=PORT_REPORT)
+
+
+# DuckDB statements of the storage jobs' results, used by the tests as independent definitions.
+_DATES_OF = r"""
+SELECT DISTINCT x AS dateEvent FROM (
+  SELECT unnest([
+    CASE WHEN arrdate IS NULL OR isnan(arrdate) THEN NULL
+         ELSE DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) END,
+    CASE WHEN depdate IS NULL OR isnan(depdate) THEN NULL
+         ELSE DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) END]) AS x
+  FROM arrival_records WHERE i94mon BETWEEN {lo} AND {hi}) WHERE x IS NOT NULL"""
+
+APPEND_NEW_DATES_SQL = (
+    "WITH a AS (" + _DATES_OF.format(lo=1, hi=6) + "), b AS (" + _DATES_OF.format(lo=6, hi=12) + "), "
+    "d AS (SELECT dateEvent FROM b EXCEPT SELECT dateEvent FROM a) "
+    "SELECT dateEvent, CAST(day(dateEvent) AS INTEGER) AS day, CAST(week(dateEvent) AS INTEGER) AS week, "
+    "CAST(month(dateEvent) AS INTEGER) AS month, CAST(year(dateEvent) AS INTEGER) AS year, "
+    "CAST(dayofweek(dateEvent) + 1 AS INTEGER) AS weekday FROM d"
+)
+
+RELOAD_ARRIVAL_PARTITIONS_SQL = WAREHOUSE_WITH + """
+SELECT i94addr, i94yr, i94mon, count(*) AS rows FROM arrivals WHERE i94mon BETWEEN 1 AND 6 GROUP BY ALL"""
+
+_TABLE_ROWS = WAREHOUSE_WITH + """
+SELECT 'immigrations' AS table_name, (SELECT count(*) FROM arrivals) AS {col}
+UNION ALL SELECT 'temperatures', (SELECT count(*) FROM temperatures)
+UNION ALL SELECT 'cities', (SELECT count(*) FROM cities)
+UNION ALL SELECT 'population', (SELECT count(*) FROM (SELECT DISTINCT City || '_' || state_code, Race, count
+                                                    FROM city_demographics))
+UNION ALL SELECT 'airports', (SELECT count(*) FROM airports)
+UNION ALL SELECT 'dateevents', (SELECT count(*) FROM (""" + _DATES_OF.format(lo=-1e9, hi=1e9) + "))"
+
+RUN_WAREHOUSE_SQL = _TABLE_ROWS.replace("{col}", "rows_written")
+STORED_TABLE_ROWS_SQL = _TABLE_ROWS.replace("{col}", "rows")

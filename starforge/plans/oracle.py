@@ -4,20 +4,24 @@ Each statement reads the raw tables registered as views under their own names
 (``arrival_records``, ``city_temperature``, ``city_demographics``,
 ``airport_codes``, ``label_lines``) and defines its report independently of the
 Spark plan, so the tests can compare the two. Reports whose result is only
-bounded (sketches, samples, models) or that depend on storage have no entry.
+bounded (sketches, samples, models) have no entry; storage and streaming jobs are
+stated by what their stored tables hold once written or drained.
 """
 
 from starforge.plans import arrival_reports as ar
 from starforge.plans import checks as ck
+from starforge.plans import load as ld
 from starforge.plans import climate as cl
 from starforge.plans import places as pl
 from starforge.plans import profiles as pr
 from starforge.plans import stays as st
 from starforge.plans import warehouse as wh
 from starforge.sources import labels as lb
+from starforge.streaming import arrivals as sa
 
 ORACLE_SQL: dict[str, str] = {
     "parse_label_file": lb.PARSE_LABEL_FILE_SQL,
+    "build_arrivals": wh.BUILD_ARRIVALS_SQL,
     "build_temperatures": wh.BUILD_TEMPERATURES_SQL,
     "build_cities": wh.BUILD_CITIES_SQL,
     "build_population": wh.BUILD_POPULATION_SQL,
@@ -81,4 +85,14 @@ ORACLE_SQL: dict[str, str] = {
     "date_dimension_gaps": ck.DATE_DIMENSION_GAPS_SQL,
     "describe_columns": pr.DESCRIBE_COLUMNS_SQL,
     "preview_arrivals": pr.PREVIEW_ARRIVALS_SQL,
+    "append_new_dates": ld.APPEND_NEW_DATES_SQL,
+    "reload_arrival_partitions": ld.RELOAD_ARRIVAL_PARTITIONS_SQL,
+    "run_warehouse": ld.RUN_WAREHOUSE_SQL,
+    "restart_warehouse_load": ld.STORED_TABLE_ROWS_SQL,
+    "stream_arrivals_ingest": sa.INGESTED_ARRIVALS_SQL,
+    "stream_arrivals_by_state_month": ar.ARRIVALS_BY_STATE_MONTH_SQL,
+    "stream_date_dimension": wh.BUILD_DATE_DIMENSION_SQL,
+    "stream_arrivals_quarantine": ck.ARRIVALS_QUARANTINE_SQL,
+    "stream_daily_port_counts": sa.DAILY_PORT_COUNTS_SQL,
+    "stream_late_records_by_month": ck.LATE_RECORD_REPORT_SQL,
 }

@@ -382,6 +382,7 @@ airports AS (
 WAREHOUSE_WITH = ("WITH " + CODE_LISTS_SQL + "," + ARRIVALS_SQL + "," + TEMPERATURES_SQL + "," + CITIES_SQL
                   + "," + AIRPORTS_SQL + "\n")
 
+BUILD_ARRIVALS_SQL = WAREHOUSE_WITH + "SELECT * FROM arrivals"
 BUILD_TEMPERATURES_SQL = WAREHOUSE_WITH + "SELECT * FROM temperatures"
 BUILD_CITIES_SQL = WAREHOUSE_WITH + "SELECT * FROM cities"
 BUILD_AIRPORTS_SQL = WAREHOUSE_WITH + "SELECT * FROM airports"

@@ -24,7 +24,7 @@ from starforge.functions.dates import epoch_days_to_date
 from starforge.operators.lookup import CodeLists
 from starforge.plans.checks import late_record_aggregates, late_records
 from starforge.plans.quarantine import with_reasons
-from starforge.plans.warehouse import build_arrivals, date_events, with_arrival_state
+from starforge.plans.warehouse import WAREHOUSE_WITH, build_arrivals, date_events, with_arrival_state
 from starforge.schemas import ARRIVAL_RECORDS, IMMIGRATIONS_PARTITIONS
 
 # Watermark of the finalised daily counts: how long after a day's latest event
@@ -144,3 +144,13 @@ def finalised_daily_state_counts(stream: DataFrame, codes: CodeLists, out: str,
         .select("state", F.to_date("__event").alias("day"), "arrivals")
     )
     return _start(counts, checkpoint, available_now).format("parquet").outputMode("append").start(out)
+
+
+# DuckDB statements of what the streams hold once their input is drained, used by
+# the tests as independent definitions.
+INGESTED_ARRIVALS_SQL = WAREHOUSE_WITH + """
+SELECT cicid, i94addr, i94port, newI94port, descrI94mode, stdArrdate, stdDepdate FROM arrivals"""
+
+DAILY_PORT_COUNTS_SQL = """
+SELECT i94port, DATE '1960-01-01' + CAST(floor(arrdate) AS INTEGER) AS arrival_date, count(*) AS arrivals
+FROM arrival_records WHERE arrdate IS NOT NULL AND NOT isnan(arrdate) GROUP BY ALL"""

@@ -36,7 +36,8 @@ def fit_seasonal_curve(monthly: DataFrame) -> DataFrame:
     """Least-squares fit of ``y = a + b cos(2 pi m / 12) + c sin(2 pi m / 12)`` over (month, y) rows.
 
     The 3 x 3 normal equations are summed in one aggregate and solved by
-    Cramer's rule, giving a one-row table ``(a, b, c)``.
+    Cramer's rule, giving a one-row table ``(a, b, c)``; fewer than three distinct
+    months leave the system singular and the parameters NULL.
     """
     c, s = _harmonics(F.col("month"))
     pts = monthly.select(F.lit(1.0).alias("o"), c.alias("c"), s.alias("s"), F.col("y").cast("double").alias("y"))
@@ -54,9 +55,9 @@ def fit_seasonal_curve(monthly: DataFrame) -> DataFrame:
     sy, syc, sys_ = F.col("sy"), F.col("syc"), F.col("sys")
     d = det3(n, sc, ss, sc, scc, scs, ss, scs, sss)
     return sums.select(
-        (det3(sy, sc, ss, syc, scc, scs, sys_, scs, sss) / d).alias("a"),
-        (det3(n, sy, ss, sc, syc, scs, ss, sys_, sss) / d).alias("b"),
-        (det3(n, sc, sy, sc, scc, syc, ss, scs, sys_) / d).alias("c"),
+        F.try_divide(det3(sy, sc, ss, syc, scc, scs, sys_, scs, sss), d).alias("a"),
+        F.try_divide(det3(n, sy, ss, sc, syc, scs, ss, sys_, sss), d).alias("b"),
+        F.try_divide(det3(n, sc, sy, sc, scc, syc, ss, scs, sys_), d).alias("c"),
     )
 
 

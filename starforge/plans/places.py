@@ -57,7 +57,7 @@ def city_summary_by_state(spark: SparkSession, root: str) -> DataFrame:
     return c.groupBy("state_code").agg(
         F.count_distinct("city_code").alias("cities"),
         F.sum("total_population").cast("bigint").alias("population"),
-        (F.sum(F.when(both, F.col("foreign_born"))) / F.sum(F.when(both, F.col("total_population"))))
+        F.try_divide(F.sum(F.when(both, F.col("foreign_born"))), F.sum(F.when(both, F.col("total_population"))))
         .alias("foreign_born_share"),
         F.min("median_age").alias("min_median_age"),
         F.max("median_age").alias("max_median_age"),

@@ -302,8 +302,8 @@ states AS (SELECT DISTINCT label FROM code_lists WHERE list_name = 'i94addrl'),
 us AS (SELECT * FROM city_temperature WHERE Country = 'US')
 SELECT State AS state_name, count(*) AS rows, count(DISTINCT City) AS cities FROM us
 WHERE State IS NULL OR (upper(State) NOT IN (SELECT label FROM states)
-  AND regexp_replace(regexp_replace(regexp_replace(regexp_replace(upper(State),
-      '^NORTH ', 'N. '), '^SOUTH ', 'S. '), '^EAST ', 'E. '), '^WEST ', 'W. ') NOT IN (SELECT label FROM states))
+  AND upper(regexp_replace(regexp_replace(regexp_replace(regexp_replace(State,
+      '^North ', 'N. '), '^South ', 'S. '), '^East ', 'E. '), '^West ', 'W. ')) NOT IN (SELECT label FROM states))
 GROUP BY ALL"""
 
 DUPLICATE_RECORD_REPORT_SQL = """

@@ -127,9 +127,13 @@ def build_date_dimension(raw: DataFrame) -> DataFrame:
     return date_events(arrival_dates(raw))
 
 
+# Leading compass words that the state list writes as an initial and a dot (North X -> N. X).
+COMPASS_WORDS = ["North", "South", "East", "West"]
+
+
 def compass_short(c):
-    """Shorten a leading compass word to its initial and a dot (NORTH X -> N. X)."""
-    for word in ("NORTH", "SOUTH", "EAST", "WEST"):
+    """Shorten a leading compass word, written as in ``COMPASS_WORDS``, to its initial and a dot."""
+    for word in COMPASS_WORDS:
         c = F.regexp_replace(c, f"^{word} ", f"{word[0]}. ")
     return c
 
@@ -137,13 +141,14 @@ def compass_short(c):
 def with_state_code(df: DataFrame, name_col: str, codes: CodeLists, out: str) -> DataFrame:
     """Add the state list's code for a full state name, matched upper-cased and untrimmed.
 
-    A name that misses and starts with a compass word is retried with the word
-    shortened (North X matches ``N. X``). Both lookups are broadcast joins.
+    A name that misses and starts with a compass word (North, South, East or
+    West and a space, as written) is retried with that word shortened, so
+    ``North X`` matches ``N. X``. Both lookups are broadcast joins.
     """
     states = codes.inverted(STATE_LIST)
-    upper = F.upper(F.col(name_col))
-    keyed = encode_label(df, upper, states, "__exact")
-    keyed = encode_label(keyed, compass_short(upper), states, "__short")
+    name = F.col(name_col)
+    keyed = encode_label(df, F.upper(name), states, "__exact")
+    keyed = encode_label(keyed, F.upper(compass_short(name)), states, "__short")
     return keyed.withColumn(out, F.coalesce("__exact", "__short")).drop("__exact", "__short")
 
 
@@ -151,8 +156,8 @@ def build_temperatures(raw: DataFrame, codes: CodeLists) -> DataFrame:
     """Daily US city temperatures keyed by state code and city code.
 
     The state code is the state list's code whose label equals the upper-cased
-    state name; a name that misses and starts with a compass word is retried with
-    that word shortened (North X matches ``N. X``). Rows without a reading, state
+    state name; a name that misses and starts with North, South, East or West is
+    retried with that word shortened (North X matches ``N. X``). Rows without a reading, state
     code or city code are dropped; an impossible date becomes NULL and is kept.
     """
     us = filter_equals(raw, "Country", "US").drop("Region", "Country")
@@ -321,8 +326,8 @@ temperatures AS (
     SELECT us.*, coalesce(a.code, b.code) AS stateCode
     FROM us
     LEFT JOIN states a ON a.label = upper(us.State)
-    LEFT JOIN states b ON b.label = regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-        upper(us.State), '^NORTH ', 'N. '), '^SOUTH ', 'S. '), '^EAST ', 'E. '), '^WEST ', 'W. ')
+    LEFT JOIN states b ON b.label = upper(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+        us.State, '^North ', 'N. '), '^South ', 'S. '), '^East ', 'E. '), '^West ', 'W. '))
   )
   SELECT Month, Day, Year, AvgTemperature, stateCode, City || '_' || stateCode AS cityCode,
          try_strptime(CAST(Year AS VARCHAR) || '-' || lpad(CAST(Month AS VARCHAR), 2, '0') || '-'

@@ -98,3 +98,15 @@ def test_quality_checks(spark, folder):
 def test_state_summary(spark, folder):
     got = sorted(tuple(r) for r in arrival_reports.arrivals_by_state(spark, folder).collect())
     assert got == [("99", 2016, 4, 2, None, None, None), ("TX", 2016, 4, 2, 71.5, 1000, 1)]
+
+
+def test_state_names_with_compass_words(spark, wh):
+    from starforge.plans.warehouse import with_state_code
+
+    # Made-up state names: title case, lower case and upper case variants.
+    names = spark.createDataFrame(
+        [("North Carolina",), ("north carolina",), ("NORTH CAROLINA",), ("ohio",), ("N. Carolina",), (None,)],
+        "State STRING")
+    got = {r.State: r.code for r in with_state_code(names, "State", wh.codes, "code").collect()}
+    assert got == {"North Carolina": "NC", "north carolina": None, "NORTH CAROLINA": None, "ohio": "OH",
+                   "N. Carolina": "NC", None: None}

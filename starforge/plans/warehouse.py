@@ -157,8 +157,9 @@ def build_temperatures(raw: DataFrame, codes: CodeLists) -> DataFrame:
 
     The state code is the state list's code whose label equals the upper-cased
     state name; a name that misses and starts with North, South, East or West is
-    retried with that word shortened (North X matches ``N. X``). Rows without a reading, state
-    code or city code are dropped; an impossible date becomes NULL and is kept.
+    retried with that word shortened (North X matches ``N. X``). Rows without a
+    reading, state code or city code are dropped; an impossible date becomes NULL
+    and is kept.
     """
     us = filter_equals(raw, "Country", "US").drop("Region", "Country")
     us = dedupe_rows(us)

@@ -1,9 +1,9 @@
 """Storing the star schema: the full warehouse run and incremental upkeep of stored tables.
 
 ``run_warehouse`` writes all six tables and the quality reports. It is safe to
-rerun after a stop at any point: dimensions are overwritten, each fact batch
-replaces exactly the partitions it covers, and the date dimension only ever
-receives dates it does not hold yet. A rerun therefore leaves the same stored
+rerun after a stop at any point: dimensions are overwritten, a fact batch is
+appended to a new table and otherwise replaces exactly the partitions it
+covers, and the date dimension only ever receives dates it does not hold yet. A rerun therefore leaves the same stored
 tables as one uninterrupted run. Spark's commit protocol keeps the files of an
 unfinished write under ``_temporary``, which readers skip.
 """
@@ -32,6 +32,7 @@ from starforge.schemas import (
     TEMPERATURES_PARTITIONS,
 )
 from starforge.sources.files import (
+    parquet_table_exists,
     read_csv,
     read_partitioned,
     write_append,
@@ -86,14 +87,26 @@ def save_quality_reports(out: str, cities: DataFrame, temperatures: DataFrame) -
     return written
 
 
+def write_fact_batch(spark: SparkSession, df: DataFrame, path: str, by: list[str]) -> int:
+    """Store a full fact batch so that writing it again never duplicates it.
+
+    A new table is appended to directly; once a table exists, the batch replaces
+    exactly the partitions it covers. An unfinished first write leaves only
+    ``_temporary`` files, which readers skip, so a rerun starts again as a first
+    write. Returns the rows written.
+    """
+    mode = "replace" if parquet_table_exists(spark, path) else "append"
+    return write_partitioned(df, path, by, mode=mode)
+
+
 def load_warehouse(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Build and store all six tables from the raw inputs under ``root``; rows written per table."""
     w = Warehouse(spark, root)
     written = {
-        "immigrations": write_partitioned(w.arrivals(), table_path(out, "immigrations"), IMMIGRATIONS_PARTITIONS,
-                                          mode="replace"),
-        "temperatures": write_partitioned(w.temperatures(), table_path(out, "temperatures"),
-                                          TEMPERATURES_PARTITIONS, mode="replace"),
+        "immigrations": write_fact_batch(spark, w.arrivals(), table_path(out, "immigrations"),
+                                         IMMIGRATIONS_PARTITIONS),
+        "temperatures": write_fact_batch(spark, w.temperatures(), table_path(out, "temperatures"),
+                                         TEMPERATURES_PARTITIONS),
         "cities": write_overwrite(w.cities(), table_path(out, "cities")),
         "population": write_overwrite(w.population(), table_path(out, "population")),
         "airports": write_overwrite(w.airports(), table_path(out, "airports")),

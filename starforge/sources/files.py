@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,3 +133,14 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
     behind in the session.
     """
     return spark.sql(query, **tables)
+
+
+def parquet_table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table (a folder with only ``_``-prefixed entries does not)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -257,6 +257,22 @@ def date_dimension_gaps(spark: SparkSession, root: str) -> DataFrame:
     return inner.join(dim, F.col("missing_date") == F.col("dateEvent"), "left_anti")
 
 
+def temperature_coverage_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per state of the city dimension: its cities, how many have temperature readings, and the share.
+
+    Both sides are reduced to distinct city codes before the join, so a city
+    with years of daily readings contributes one row.
+    """
+    w = Warehouse(spark, root)
+    cities = w.cities().where(F.col("city_code").isNotNull()).select("state_code", "city_code").distinct()
+    measured = distinct_keys(w.temperatures(), "cityCode", "__measured")
+    joined = cities.join(measured, F.col("city_code") == F.col("__measured"), "left")
+    out = joined.groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("cities"), F.count("__measured").alias("cities_with_temperature")
+    )
+    return out.withColumn("coverage", F.col("cities_with_temperature") / F.col("cities"))
+
+
 # DuckDB statements of the checks above, used by the tests as independent definitions.
 CITIES_WITHOUT_AIRPORTS_SQL = WAREHOUSE_WITH + """
 SELECT DISTINCT city_code FROM cities WHERE city_code IS NOT NULL
@@ -425,3 +441,10 @@ WITH d AS (
 g AS (SELECT CAST(unnest(generate_series(lo + 1, hi - 1, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM s
       WHERE hi - lo >= 2)
 SELECT missing_date FROM g WHERE missing_date NOT IN (SELECT dateEvent FROM d)"""
+
+TEMPERATURE_COVERAGE_BY_STATE_SQL = WAREHOUSE_WITH + """,
+c AS (SELECT DISTINCT state_code, city_code FROM cities WHERE city_code IS NOT NULL),
+m AS (SELECT DISTINCT cityCode FROM temperatures WHERE cityCode IS NOT NULL)
+SELECT state_code, count(*) AS cities, count(m.cityCode) AS cities_with_temperature,
+       count(m.cityCode) / count(*) AS coverage
+FROM c LEFT JOIN m ON m.cityCode = c.city_code GROUP BY ALL"""

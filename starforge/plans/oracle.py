@@ -71,6 +71,7 @@ ORACLE_SQL: dict[str, str] = {
     "arrival_states_without_cities": ck.ARRIVAL_STATES_WITHOUT_CITIES_SQL,
     "unlinked_ports": ck.UNLINKED_PORTS_SQL,
     "quality_report": ck.QUALITY_REPORT_SQL,
+    "temperature_coverage_by_state": ck.TEMPERATURE_COVERAGE_BY_STATE_SQL,
     "match_flag_consistency": ck.MATCH_FLAG_CONSISTENCY_SQL,
     "code_list_label_conflicts": ck.CODE_LIST_LABEL_CONFLICTS_SQL,
     "unmatched_state_names": ck.UNMATCHED_STATE_NAMES_SQL,

@@ -131,8 +131,9 @@ def finalised_daily_state_counts(stream: DataFrame, codes: CodeLists, out: str,
     Event time is the arrival day. A day is emitted, and its state dropped, in
     the first batch whose watermark has passed it; a record for that day is
     dropped once the previous batch's watermark has passed it (Spark compares late
-    rows against the previous batch's watermark). The state store holds only the
-    days inside the tolerance.
+    rows against the previous batch's watermark). Days within the tolerance of
+    the latest event time stay open, and unwritten, until later records move the
+    watermark past them. The state store holds only those open days.
     """
     a = with_arrival_state(stream, codes).withColumn(
         "__event", epoch_days_to_date("arrdate").cast("timestamp")

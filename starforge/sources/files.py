@@ -25,13 +25,15 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
-             header: bool = True, null_tokens: Iterable[str] = ()) -> DataFrame:
+             header: bool = True, null_tokens: Iterable[str] = (), multi_line: bool = False) -> DataFrame:
     """Read headed CSV files; with a schema, header names are checked against it.
 
     Tokens such as ``NA`` stay text unless listed in ``null_tokens``, which map
-    to NULL in every string column.
+    to NULL in every string column. ``multi_line`` accepts quoted values that span
+    lines, at the cost of reading each file in one task instead of splitting it.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("sep", sep).option("header", header)
+    reader = reader.option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:

@@ -58,3 +58,12 @@ def test_label_text_file(spark, tmp_path):
     (tmp_path / "labels.sas").write_bytes(LABEL_TEXT.encode())
     rows = {(r.list_name, r.code): r.label for r in read_label_file(spark, str(tmp_path / "labels.sas")).collect()}
     assert len(rows) == 13 and rows[("i94prtl", "OHA")] == "O'HARA; PIER, NC"
+
+
+def test_csv_null_tokens_and_quoted_newlines(spark, tmp_path):
+    # Made-up rows: a value with a quote and a line break, and an 'NA' token.
+    df = spark.createDataFrame([("a", 'say "hi"\nthere'), ("NA", "x")], "k STRING, v STRING")
+    path = str(tmp_path / "t")
+    write_csv(df, path)
+    back = read_csv(spark, path, schema=df.schema, multi_line=True, null_tokens=["NA"])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted([("a", 'say "hi"\nthere'), (None, "x")], key=repr)

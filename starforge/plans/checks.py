@@ -404,8 +404,10 @@ num AS (
   UNION ALL SELECT 'i94addr', code FROM code_lists WHERE list_name = 'i94addrl'
 )
 SELECT column_name, raw_value, count(*) AS rows FROM (
-  SELECT column_name, v, CASE WHEN lower(CAST(v AS VARCHAR)) LIKE '%nan' THEN 'NaN' WHEN v = floor(v) THEN CAST(TRY_CAST(v AS BIGINT) AS VARCHAR)
-         ELSE CAST(v AS VARCHAR) END AS raw_value
+  SELECT column_name, v,
+         CASE WHEN lower(CAST(v AS VARCHAR)) LIKE '%nan' THEN 'NaN'
+              WHEN v = floor(v) THEN CAST(TRY_CAST(v AS BIGINT) AS VARCHAR)
+              ELSE CAST(v AS VARCHAR) END AS raw_value
   FROM num) n
 WHERE NOT EXISTS (SELECT 1 FROM numcodes k WHERE k.column_name = n.column_name AND k.c = n.v)
 GROUP BY ALL

@@ -62,7 +62,10 @@ def split_load(spark: SparkSession, raw: DataFrame, codes: CodeLists, out: str)
     return {k: int(v) for k, v in obs.get.items()}
 
 
-LOADED_SCHEMA = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in ARRIVAL_RECORDS.fields)}, reasons ARRAY<STRING>"
+# Stored outcome tables: the 28 raw columns plus the reasons a record failed.
+LOADED_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARRIVAL_RECORDS.fields) + (
+    ", reasons ARRAY<STRING>"
+)
 
 
 def read_outcome(spark: SparkSession, out: str, outcome: str, rows: int) -> DataFrame:

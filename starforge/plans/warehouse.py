@@ -350,7 +350,8 @@ cities AS (
     SELECT d.City, d.State, d.median_age,
       coalesce(d.male_population, TRY_CAST(trunc(d.total_population * m.male / m.tot) AS BIGINT)) AS male_population,
       d.female_population, d.total_population,
-      coalesce(d.number_of_veterans, TRY_CAST(trunc(d.total_population * m.vet / m.tot) AS BIGINT)) AS number_of_veterans,
+      coalesce(d.number_of_veterans, TRY_CAST(trunc(d.total_population * m.vet / m.tot) AS BIGINT))
+        AS number_of_veterans,
       coalesce(d.foreign_born, TRY_CAST(trunc(d.total_population * m.fb / m.tot) AS BIGINT)) AS foreign_born,
       coalesce(CASE WHEN isnan(d.average_household_size) THEN NULL ELSE d.average_household_size END, m.hh)
         AS average_household_size,

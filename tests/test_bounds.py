@@ -46,7 +46,8 @@ def test_stay_quantiles_rank_error(spark, data_root):
     root = str(data_root / "sf0.01")
     s = stays.stays(Warehouse(spark, root).arrivals(["state", "dates"]))
     values = {}
-    for r in s.groupBy(F.col("i94addr").alias("state")).agg(F.sort_array(F.collect_list("stay_days")).alias("v")).collect():
+    per_state = s.groupBy(F.col("i94addr").alias("state")).agg(F.sort_array(F.collect_list("stay_days")).alias("v"))
+    for r in per_state.collect():
         values[r.state] = r.v
     for r in stays.approx_stay_quantiles_by_state(spark, root).collect():
         v = values[r.state]

@@ -112,6 +112,8 @@ def near_duplicate_groups(
     classes = first.join(moved, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
+    # Stored, so that the last join deals both sides anew and can split a text with very many copies.
+    classes = stored(classes, "classes")
     return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -16,17 +16,8 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     return df.where(F.col(col) == F.lit(value))
 
 
-def select_columns(df: DataFrame, cols: Iterable[Column | str]) -> DataFrame:
-    return df.select(*cols)
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
 
 def missing_any(df: DataFrame, cols: Iterable[str] | None = None) -> Column:
     """True when any listed column is NULL, or NaN for floating columns."""
@@ -110,10 +101,6 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of one column, NULL included."""
-    return df.select(col).distinct()
-
 
 def split_table(df: DataFrame, key: str, detail_cols: Iterable[str]) -> tuple[DataFrame, DataFrame]:
     """Normalise a wide table into a de-duplicated parent and a de-duplicated detail table."""
@@ -121,7 +108,3 @@ def split_table(df: DataFrame, key: str, detail_cols: Iterable[str]) -> tuple[Da
     parent = df.drop(*detail_cols).distinct()
     detail = df.select(key, *detail_cols).distinct()
     return parent, detail
-
-
-def is_floating(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.DoubleType, T.FloatType))

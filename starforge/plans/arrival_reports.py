@@ -14,7 +14,7 @@ from starforge.functions.dates import epoch_days_to_date, text_to_date
 from starforge.functions.scalars import truncate_to_int
 from starforge.operators.lookup import bounded_broadcast
 from starforge.plans.checks import LATE_AFTER_DAYS
-from starforge.plans.warehouse import PORT_LIST, STATE_LIST, STATE_OTHER_CODE, WAREHOUSE_WITH, Warehouse
+from starforge.plans.warehouse import PORT_LIST, STATE_LIST, STATE_OTHER_CODE, WAREHOUSE_WITH, Warehouse, build_arrivals
 
 # Labels of the three visa categories, by i94visa code.
 VISA_LABELS = {1: "Business", 2: "Pleasure", 3: "Student"}
@@ -332,16 +332,17 @@ def port_state_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_arrivals_by_state(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20160401) -> DataFrame:
-    """A reproducible Bernoulli sample of arrival records (each kept with ``fraction``).
+    """A reproducible sample of arrival records, each kept with probability ``fraction``.
 
-    Every record is kept independently, so each state's sample is itself a
-    Bernoulli sample of that state's records, stratified by construction.
+    Whether a record is kept depends on the seed and its place in its input file only, so the
+    sample is the same for any number of cores and any way to split the files. Records are kept
+    independently, which makes each state's sample one of that state's records.
     """
-    a = Warehouse(spark, root).arrivals(["state", "dates"])
-    return a.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "cicid", F.col("i94addr").alias("state"), "stdArrdate"
-    )
-
+    w = Warehouse(spark, root)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    kept = w.raw.arrival_records.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
+    arrivals = build_arrivals(kept, w.codes, ["state", "dates"])
+    return arrivals.select("cicid", F.col("i94addr").alias("state"), "stdArrdate")
 
 
 def file_lag_by_port(spark: SparkSession, root: str) -> DataFrame:

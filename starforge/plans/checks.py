@@ -71,9 +71,6 @@ def unlinked_ports_frame(w: Warehouse) -> DataFrame:
     )
 
 
-def quality_report_frame(w: Warehouse) -> DataFrame:
-    return quality_checks(w.cities(), w.temperatures())
-
 
 def match_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per month, match flags without a departure and departures without a match flag."""

@@ -1,11 +1,12 @@
 """Storing the star schema: the full warehouse run and incremental upkeep of stored tables.
 
-``run_warehouse`` writes all six tables and the quality reports. It is safe to
-rerun after a stop at any point: dimensions are overwritten, a fact batch is
-appended to a new table and otherwise replaces exactly the partitions it
-covers, and the date dimension only ever receives dates it does not hold yet. A rerun therefore leaves the same stored
-tables as one uninterrupted run. Spark's commit protocol keeps the files of an
-unfinished write under ``_temporary``, which readers skip.
+``run_warehouse`` writes all six tables and the quality reports. Facts grow by
+deliveries: each is stored under an identity of its own, so a further delivery
+keeps every row stored before, and the same delivery sent again replaces only
+itself. Dimensions are overwritten, and the date dimension only receives dates
+it does not hold yet. A rerun after a stop at any point therefore leaves the same
+stored tables as one uninterrupted run. Files of an unfinished write lie in
+folders that readers skip.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from starforge.schemas import (
     TEMPERATURES_PARTITIONS,
 )
 from starforge.sources.files import (
-    parquet_table_exists,
     read_csv,
     read_partitioned,
     write_append,
@@ -41,6 +41,9 @@ from starforge.sources.files import (
     write_partitioned,
 )
 
+# Partition column that holds the identity of the delivery a fact row came with.
+DELIVERY = "delivery"
+
 TABLE_ORDER = ["immigrations", "temperatures", "cities", "population", "airports", "dateevents"]
 
 
@@ -87,26 +90,34 @@ def save_quality_reports(out: str, cities: DataFrame, temperatures: DataFrame) -
     return written
 
 
-def write_fact_batch(spark: SparkSession, df: DataFrame, path: str, by: list[str]) -> int:
-    """Store a full fact batch so that writing it again never duplicates it.
+def delivery_id(records: DataFrame) -> str:
+    """An identity of a delivery's content: the same rows give the same one, wherever they lie."""
+    hashes = F.xxhash64(*records.columns)
+    count, total, mixed = records.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.pmod(hashes, F.lit(1 << 31))), F.lit(0)),
+        F.coalesce(F.bit_xor(hashes), F.lit(0)),
+    ).first()
+    return f"d{count:x}-{total:x}-{mixed % (1 << 64):x}"
+
+
+def store_delivery(df: DataFrame, path: str, by: list[str], delivery: str) -> int:
+    """Add a delivery to a stored fact; returns the rows written.
 
-    A new table is appended to directly; once a table exists, the batch replaces
-    exactly the partitions it covers. An unfinished first write leaves only
-    ``_temporary`` files, which readers skip, so a rerun starts again as a first
-    write. Returns the rows written.
+    The delivery's identity is the last partition level, which readers drop. Rows of other
+    deliveries stay, also in partitions that this one fills. Storing the same delivery again,
+    for example after a stop, replaces its own rows.
     """
-    mode = "replace" if parquet_table_exists(spark, path) else "append"
-    return write_partitioned(df, path, by, mode=mode)
+    return write_partitioned(df.withColumn(DELIVERY, F.lit(delivery)), path, [*by, DELIVERY], mode="replace")
 
 
 def load_warehouse(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Build and store all six tables from the raw inputs under ``root``; rows written per table."""
+    """Load one delivery of raw inputs under ``root`` into all six tables; rows written per table."""
     w = Warehouse(spark, root)
     written = {
-        "immigrations": write_fact_batch(spark, w.arrivals(), table_path(out, "immigrations"),
-                                         IMMIGRATIONS_PARTITIONS),
-        "temperatures": write_fact_batch(spark, w.temperatures(), table_path(out, "temperatures"),
-                                         TEMPERATURES_PARTITIONS),
+        "immigrations": store_delivery(w.arrivals(), table_path(out, "immigrations"), IMMIGRATIONS_PARTITIONS,
+                                       delivery_id(w.raw.arrival_records)),
+        "temperatures": store_delivery(w.temperatures(), table_path(out, "temperatures"), TEMPERATURES_PARTITIONS,
+                                       delivery_id(w.raw.city_temperature)),
         "cities": write_overwrite(w.cities(), table_path(out, "cities")),
         "population": write_overwrite(w.population(), table_path(out, "population")),
         "airports": write_overwrite(w.airports(), table_path(out, "airports")),

@@ -8,7 +8,7 @@ memory in its number of distinct lengths, not in its number of records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import text_to_date
@@ -43,6 +43,36 @@ def stay_length_by_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def visitors_present_by_state_day(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors staying in each destination state on each day, from arrival to departure day inclusive.
+
+    Days are counted up to the latest arrival in any state; days without visitors have no row.
+    Stays are first reduced to how a state's count changes on a day, so all further work is on
+    one row per state and day of change.
+    """
+    a = Warehouse(spark, root).arrivals(["state", "dates"]).where(F.col("stdArrdate").isNotNull())
+    stays_on = F.coalesce(F.col("stdDepdate") >= F.col("stdArrdate"), F.lit(False))
+    arrival = F.struct(F.col("stdArrdate").alias("day"), stays_on.cast("int").alias("change"), F.lit(True).alias("arrives"))
+    leaving = F.struct(
+        F.when(stays_on, F.date_add("stdDepdate", 1)).alias("day"), F.lit(-1).alias("change"), F.lit(False).alias("arrives")
+    )
+    changes = (
+        a.select(F.col("i94addr").alias("state"), F.explode(F.array(arrival, leaving)).alias("c"))
+        .where(F.col("c.day").isNotNull())
+        .groupBy("state", "c.day")
+        .agg(F.sum("c.change").alias("change"), F.max("c.arrives").alias("arrives"))
+    )
+    in_state = Window.partitionBy("state").orderBy("day")
+    last = F.max(F.when(F.col("arrives"), F.col("day"))).over(Window.partitionBy())
+    until = F.least(F.coalesce(F.date_sub(F.lead("day").over(in_state), 1), F.col("last")), F.col("last"))
+    return (
+        changes.withColumn("last", last)
+        .select("state", "day", "last", F.sum("change").over(in_state).alias("visitors"), until.alias("until"))
+        .where((F.col("visitors") > 0) & (F.col("day") <= F.col("last")))
+        .select("state", F.explode(F.sequence("day", "until")).alias("day"), "visitors")
+    )
+
+
 def stay_length_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Completed stays per citizenship country with its decoded name: count, mean and median."""
     s = stays(Warehouse(spark, root).arrivals(["country", "dates"]))

@@ -241,8 +241,8 @@ def quality_checks(cities: DataFrame, temperatures: DataFrame) -> DataFrame:
     )
 
 
-# Code lists already materialised, by (application id, label file path).
-_CODE_LISTS: dict[tuple[str, str], CodeLists] = {}
+# Code lists already materialised, by application id, label file path and time of its last change.
+_CODE_LISTS: dict[tuple, CodeLists] = {}
 
 
 class Warehouse:
@@ -254,8 +254,9 @@ class Warehouse:
 
     @cached_property
     def codes(self) -> CodeLists:
-        """The parsed code lists, materialised once per Spark application and label file."""
-        key = (self.spark.sparkContext.applicationId, self.raw.path("label_lines"))
+        """The parsed code lists, materialised once per Spark application and version of the label file."""
+        changed = self.raw.label_lines.agg(F.max("_metadata.file_modification_time")).first()[0]
+        key = (self.spark.sparkContext.applicationId, self.raw.path("label_lines"), changed)
         if key not in _CODE_LISTS:
             _CODE_LISTS[key] = CodeLists.materialise(self.spark, parse_label_file(self.raw.label_lines))
         return _CODE_LISTS[key]

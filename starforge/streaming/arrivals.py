@@ -1,19 +1,21 @@
 """Structured Streaming jobs over arrival files as they land in a folder.
 
-- Appending jobs (decoded fact, quarantine, date dimension) write through the
-  Parquet file sink, whose commit log under ``_spark_metadata`` makes each batch
+- The decoded fact is stored batch by batch in the same way as batch loads store
+  it, so streams and batch loads can fill one table.
+- Other appending jobs (quarantine, date dimension) write through the Parquet file sink, whose commit log under ``_spark_metadata`` makes each batch
   visible exactly once, even when the job is stopped and restarted from its
   checkpoint; readers of the output folder never see uncommitted files.
 - Running aggregates keep their counts in the checkpointed state store. Each
-  batch writes the complete, small result table (one row per group) in
-  ``foreachBatch``, overwriting the previous snapshot, so a replayed batch
-  rewrites the same snapshot instead of double counting.
+  batch writes the complete, small result table (one row per group) to a new
+  folder, and readers take the newest complete one; a replayed batch rewrites its
+  own folder instead of double counting.
 - The watermarked job finalises daily counts once event time has passed them
   and drops records that arrive after that.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.functions.dates import epoch_days_to_date
 from starforge.operators.lookup import CodeLists
 from starforge.plans.checks import late_record_aggregates, late_records
+from starforge.plans.load import store_delivery
 from starforge.plans.quarantine import with_reasons
 from starforge.plans.warehouse import WAREHOUSE_WITH, build_arrivals, date_events, with_arrival_state
 from starforge.schemas import ARRIVAL_RECORDS, IMMIGRATIONS_PARTITIONS
@@ -53,10 +56,17 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, query_name: str
 
 def ingest_arrivals(stream: DataFrame, codes: CodeLists, out: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Decode each batch as the arrivals fact and append it partitioned by state, year and month."""
-    fact = build_arrivals(stream, codes)
-    w = _start(fact, checkpoint, available_now).format("parquet").partitionBy(*IMMIGRATIONS_PARTITIONS)
-    return w.outputMode("append").start(out)
+    """Decode each batch and add it to the arrivals fact, which batch loads may fill as well.
+
+    A batch is a delivery named after the stream's checkpoint folder and its number, so a batch
+    replayed after a stop replaces itself, and readers see the rows of all loads.
+    """
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_delivery(build_arrivals(batch, codes), out, IMMIGRATIONS_PARTITIONS, f"s{name}-{batch_id}")
+
+    return _start(stream, checkpoint, available_now).foreachBatch(store).start()
 
 
 def quarantine_arrivals(stream: DataFrame, codes: CodeLists, out: str, checkpoint: str,
@@ -83,14 +93,27 @@ def stream_dates(stream: DataFrame, out: str, checkpoint: str, available_now: bo
 
 
 def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function replacing the stored snapshot with the batch's complete result."""
+    """``foreachBatch`` function storing each batch's complete result in a folder of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/{batch_id:012d}")
 
     return write
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result of a running aggregate.
+
+    A result is complete once its write has succeeded, so readers never see a part of one,
+    also after a stop during a write.
+    """
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"no complete result under {path}")
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+
+
 def running_aggregate(agg: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a streaming aggregate in the state store and store its complete result after each batch."""
     w = _start(agg, checkpoint, available_now).outputMode("complete").foreachBatch(snapshot_writer(out))

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.lookup import CodeLists
+from starforge.plans.load import delivery_id, store_delivery
 from starforge.plans.warehouse import build_arrivals
-from starforge.schemas import ARRIVAL_RECORDS, IMMIGRATIONS, LABEL_LINES
+from starforge.schemas import ARRIVAL_RECORDS, IMMIGRATIONS, IMMIGRATIONS_PARTITIONS, LABEL_LINES
+from starforge.sources.files import read_partitioned
 from starforge.sources.labels import parse_label_file
 from starforge.streaming import arrivals as streaming
 from tests.fixtures import label_rows
@@ -63,7 +65,9 @@ def test_running_counts_and_dates_after_restart(spark, codes, tmp_path):
             streaming.state_month_aggregate(streaming.arrival_file_stream(spark, src, 1), codes),
             counts_out, counts_ck).awaitTermination()
         streaming.stream_dates(streaming.arrival_file_stream(spark, src, 1), dates_out, dates_ck).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(counts_out).collect())
+    # A result whose write was stopped is not read.
+    (tmp_path / "counts" / "999999999999").mkdir()
+    got = sorted(tuple(r) for r in streaming.read_snapshot(spark, counts_out).collect())
     assert got == [("OH", 2016, 4, 1), ("TX", 2016, 1, 1), ("TX", 2016, 4, 2)]
     dates = sorted(r.dateEvent for r in spark.read.parquet(dates_out).collect())
     assert dates == [dt.date(2016, 1, 2), dt.date(2016, 4, 1), dt.date(2016, 4, 6)]
@@ -82,3 +86,28 @@ def test_watermark_drops_records_behind_it(spark, codes, tmp_path):
     got = {(r.state, r.day): r.arrivals for r in spark.read.parquet(out).collect()}
     assert got[("TX", dt.date(2016, 4, 1))] == 2
     assert ("TX", dt.date(2016, 7, 10)) in got
+
+
+def test_streams_and_batch_loads_share_a_fact(spark, codes, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def batch_load(*rows):
+        records = spark.createDataFrame(rows, ARRIVAL_RECORDS)
+        store_delivery(build_arrivals(records, codes), out, IMMIGRATIONS_PARTITIONS, delivery_id(records))
+
+    def stored():
+        return sorted(r.cicid for r in read_partitioned(spark, out, IMMIGRATIONS).collect())
+
+    batch_load(record(1, 20545.0), record(1, 20545.0))
+    land(spark, src, [record(2, 20545.0)])
+    stream = lambda: streaming.arrival_file_stream(spark, src, 1)
+    streaming.ingest_arrivals(stream(), codes, out, ck).awaitTermination()
+    assert stored() == [1, 1, 2]
+    batch_load(record(3, 20545.0))
+    assert stored() == [1, 1, 2, 3]
+    # A delivery sent again and a batch replayed from a lost commit add nothing.
+    batch_load(record(1, 20545.0), record(1, 20545.0))
+    for commit in (tmp_path / "ck" / "commits").iterdir():
+        commit.unlink()
+    streaming.ingest_arrivals(stream(), codes, out, ck).awaitTermination()
+    assert stored() == [1, 1, 2, 3]

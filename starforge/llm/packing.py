@@ -42,17 +42,16 @@ class Tokens:
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-    def of_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text in order, without an end token; NULL has none."""
-        for _, offsets, data in text_blocks(texts, _BLOCK_BYTES):
-            starts, chunks = self._chunks(offsets, data)
-            ids, bounds = self._encode(chunks.dictionary)
-            chosen = chunks.indices.to_numpy()
-            first, count = bounds[:-1][chosen], np.diff(bounds)[chosen]
-            ends = np.cumsum(count)
-            stream = ids[np.repeat(first - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
-            text_ends = np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
-            yield from (stream[start:end] for start, end in zip(text_ends, text_ends[1:]))
+    def of_block(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a block of texts in one row, and where those of each text end; no end tokens."""
+        starts, chunks = self._chunks(offsets, data)
+        ids, bounds = self._encode(chunks.dictionary)
+        chosen = chunks.indices.to_numpy()
+        first, count = bounds[:-1][chosen], np.diff(bounds)[chosen]
+        ends = np.cumsum(count)
+        total = int(ends[-1]) if len(ends) else 0
+        stream = ids[np.repeat((first - ends + count).astype(np.int32), count) + np.arange(total, dtype=np.int32)]
+        return stream, np.concatenate([[0], ends])[np.searchsorted(starts, offsets[1:])].astype(np.int64)
 
     def _chunks(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
         """Cut texts before single spaces, where the tokens of both sides don't depend on each other.
@@ -82,7 +81,8 @@ class Tokens:
         for stop in [*np.flatnonzero(alone).tolist(), len(chunks)]:
             if stop > begin:
                 parts.append(self._ids(joined[offsets[begin] : offsets[stop]]))
-                ends = np.searchsorted(np.cumsum(self.token_bytes[parts[-1]]), offsets[begin + 1 : stop + 1] - offsets[begin])
+                reached = np.cumsum(self.token_bytes[parts[-1]])
+                ends = np.searchsorted(reached, offsets[begin + 1 : stop + 1] - offsets[begin])
                 counts[begin:stop] = np.diff(ends + 1, prepend=0)
             if stop < len(chunks):
                 parts.append(self._ids(joined[offsets[stop] : offsets[stop + 1]]))
@@ -165,18 +165,23 @@ def _tokenise(ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Tokens(ranks.value)
         part, done = TaskContext.get().partitionId(), 0
-        names = ["part", "start", "doc_id", "n_tokens", "ids"]
         for batch in batches:
-            ids = [np.append(text, np.uint32(END_TOKEN)) for text in tokens.of_texts(batch["text"])]
-            counts = np.array([len(x) for x in ids], np.int64)
-            starts = done + np.cumsum(counts) - counts
-            done += int(counts.sum())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(len(ids), part, np.int32)), pa.array(starts, pa.int64()), batch["doc_id"],
-                    pa.array(counts), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
-                ],
-                names,
-            )
+            for row, offsets, data in text_blocks(batch["text"], _BLOCK_BYTES):
+                stream, ends = tokens.of_block(offsets, data)
+                count = len(ends)
+                stream = np.insert(stream, ends, END_TOKEN).astype("<u4", copy=False)
+                bounds = np.concatenate([[0], ends + np.arange(1, count + 1)])
+                buffers = [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(stream)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(count, part, np.int32)),
+                        pa.array(done + bounds[:-1]),
+                        batch["doc_id"].slice(row, count),
+                        pa.array(np.diff(bounds)),
+                        pa.Array.from_buffers(pa.binary(), count, buffers),
+                    ],
+                    ["part", "start", "doc_id", "n_tokens", "ids"],
+                )
+                done += int(bounds[-1])
 
     return rows

@@ -33,7 +33,7 @@ PENALTY = 2.0
 
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 # Letters keep their bytes, everything else in ASCII counts as a space.
-_LETTERS = np.where([byte >= 128 or chr(byte).isalpha() for byte in range(256)], np.arange(256), 32)
+_LETTERS = np.where([byte >= 128 or chr(byte).isalpha() for byte in range(256)], np.arange(256), 32).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,8 @@ def language_mixture(spark: SparkSession, model: LanguageModel) -> Column:
             ["lang_pred", "score", "languages"],
         )
 
-    return mixture(F.col("text"))
+    # A filter on the result must not compute it a second time.
+    return mixture.asNondeterministic()(F.col("text"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +126,7 @@ def keep_identified(documents: DataFrame) -> DataFrame:
 def _gram_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, row offsets, n-gram bucket at each byte) for blocks of texts."""
     for row, offsets, data in text_blocks(pc.utf8_lower(texts)):
-        letters = _LETTERS[data].astype(np.uint32)
+        letters = _LETTERS[data]
         buckets = np.zeros(len(letters), np.uint32)
         for shift, factor in enumerate(_FACTORS):
             buckets[: len(letters) - shift] += letters[shift:] * factor

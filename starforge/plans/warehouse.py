@@ -127,12 +127,12 @@ def build_date_dimension(raw: DataFrame) -> DataFrame:
     return date_events(arrival_dates(raw))
 
 
-# Leading compass words that the state list writes as an initial and a dot (North X -> N. X).
-COMPASS_WORDS = ["North", "South", "East", "West"]
+# Leading compass words that the state list writes as an initial and a dot (NORTH X -> N. X).
+COMPASS_WORDS = ["NORTH", "SOUTH", "EAST", "WEST"]
 
 
 def compass_short(c):
-    """Shorten a leading compass word, written as in ``COMPASS_WORDS``, to its initial and a dot."""
+    """Shorten the leading compass word of an upper-cased name to its initial and a dot."""
     for word in COMPASS_WORDS:
         c = F.regexp_replace(c, f"^{word} ", f"{word[0]}. ")
     return c
@@ -142,13 +142,13 @@ def with_state_code(df: DataFrame, name_col: str, codes: CodeLists, out: str) ->
     """Add the state list's code for a full state name, matched upper-cased and untrimmed.
 
     A name that misses and starts with a compass word (North, South, East or
-    West and a space, as written) is retried with that word shortened, so
-    ``North X`` matches ``N. X``. Both lookups are broadcast joins.
+    West and a space, in any case) is retried with that word shortened, so
+    ``North X`` and ``north x`` match ``N. X``. Both lookups are broadcast joins.
     """
     states = codes.inverted(STATE_LIST)
     name = F.col(name_col)
     keyed = encode_label(df, F.upper(name), states, "__exact")
-    keyed = encode_label(keyed, F.upper(compass_short(name)), states, "__short")
+    keyed = encode_label(keyed, compass_short(F.upper(name)), states, "__short")
     return keyed.withColumn(out, F.coalesce("__exact", "__short")).drop("__exact", "__short")
 
 
@@ -328,8 +328,8 @@ temperatures AS (
     SELECT us.*, coalesce(a.code, b.code) AS stateCode
     FROM us
     LEFT JOIN states a ON a.label = upper(us.State)
-    LEFT JOIN states b ON b.label = upper(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-        us.State, '^North ', 'N. '), '^South ', 'S. '), '^East ', 'E. '), '^West ', 'W. '))
+    LEFT JOIN states b ON b.label = regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+        upper(us.State), '^NORTH ', 'N. '), '^SOUTH ', 'S. '), '^EAST ', 'E. '), '^WEST ', 'W. ')
   )
   SELECT Month, Day, Year, AvgTemperature, stateCode, City || '_' || stateCode AS cityCode,
          try_strptime(CAST(Year AS VARCHAR) || '-' || lpad(CAST(Month AS VARCHAR), 2, '0') || '-'

@@ -108,5 +108,5 @@ def test_state_names_with_compass_words(spark, wh):
         [("North Carolina",), ("north carolina",), ("NORTH CAROLINA",), ("ohio",), ("N. Carolina",), (None,)],
         "State STRING")
     got = {r.State: r.code for r in with_state_code(names, "State", wh.codes, "code").collect()}
-    assert got == {"North Carolina": "NC", "north carolina": None, "NORTH CAROLINA": None, "ohio": "OH",
+    assert got == {"North Carolina": "NC", "north carolina": "NC", "NORTH CAROLINA": "NC", "ohio": "OH",
                    "N. Carolina": "NC", None: None}

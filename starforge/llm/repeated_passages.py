@@ -30,17 +30,17 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     earlier: in a document of smaller doc_id, or earlier in the same one. Windows are judged on
     the input. kept_text joins the kept words by single spaces. NULL texts have no words. Rows
     without doc_id have no place in the order: they lose only what they repeat themselves, and
-    others lose nothing to them. doc_ids must be unique.
+    others lose nothing to them. Rows of the same doc_id lose nothing to each other.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     earlier = _windows_seen_earlier(texts, window_words)
     marked = texts.join(earlier, "doc_id", "left")
 
     @F.arrow_udf("n_words long, n_removed long, kept_text string")
-    def cleaned(text: pa.Array, starts: pa.Array) -> pa.Array:
-        return _without(text, starts, window_words)
+    def cleaned(text: pa.Array, hashes: pa.Array) -> pa.Array:
+        return _without(text, hashes, window_words)
 
-    return marked.select("doc_id", cleaned("text", "starts").alias("cleaned")).select("doc_id", "cleaned.*")
+    return marked.select("doc_id", cleaned("text", "hashes").alias("cleaned")).select("doc_id", "cleaned.*")
 
 
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _windows_seen_earlier(texts: DataFrame, width: int) -> DataFrame:
-    """Return (doc_id, starts): the windows of each document that an earlier document has too."""
+    """Return (doc_id, hashes): the windows of each document that an earlier document has too."""
     runs = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
         lambda batches: _anchor_runs(batches, width), "doc_id long, anchor long, start int, n int"
     )
@@ -60,14 +60,14 @@ def _windows_seen_earlier(texts: DataFrame, width: int) -> DataFrame:
     )
     windows = stored(
         texts.join(possible, "doc_id").mapInArrow(
-            lambda batches: _possible_windows(batches, width), "doc_id long, hash long, start int"
+            lambda batches: _possible_windows(batches, width), "doc_id long, hash long"
         ),
         "windows",
     )
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     repeated = stored(first.where("first_id < last_id").select("hash", "first_id"), "repeated")
     later = windows.join(repeated, "hash").where(F.col("doc_id") > F.col("first_id"))
-    return stored(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "later")
+    return stored(later.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")), "later")
 
 
 def _word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, bytes, np.ndarray, np.ndarray]]:
@@ -98,20 +98,21 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 
 def _possible_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The distinct windows of each document that lie in the given runs, at their first start."""
+    """The distinct windows of each document that lie in the given runs."""
     for batch in batches:
-        ids, found, places = [], [], []
+        ids, found = [], []
         for doc_id, runs, (hashes, *_) in zip(
             batch["doc_id"].to_pylist(), batch["runs"], _word_runs(batch["text"])
         ):
             first, n = (runs.values.field(k).to_numpy().astype(np.int64) for k in ("start", "n"))
-            starts = np.sort(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
-            windows, at = np.unique(window_hashes(hashes, width)[starts], return_index=True)
+            starts = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            windows = window_hashes(hashes, width)
+            # Runs of a longer text with the same doc_id may reach beyond this one.
+            windows = np.unique(windows[starts[starts < len(windows)]])
             ids.append(np.full(len(windows), doc_id, np.int64))
             found.append(windows)
-            places.append(starts[at])
         if ids:
-            yield _rows(doc_id=ids, hash=found, start=places)
+            yield _rows(doc_id=ids, hash=found)
 
 
 def _rows(**columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -125,14 +126,14 @@ def _rows(**columns: list[np.ndarray]) -> pa.RecordBatch:
 
 def _without(texts: pa.Array, earlier: pa.Array, width: int) -> pa.Array:
     n_words, n_removed, kept_texts = [], [], []
-    for starts, (hashes, data, begins, ends) in zip(earlier, _word_runs(texts)):
+    for seen_earlier, (hashes, data, begins, ends) in zip(earlier, _word_runs(texts)):
         windows = window_hashes(hashes, width)
         covered = np.zeros(len(hashes) + 1, np.int64)
         _, first = np.unique(windows, return_index=True)
         repeated = np.ones(len(windows), bool)
         repeated[first] = False
-        if starts.is_valid:
-            repeated[starts.values.to_numpy()] = True
+        if seen_earlier.is_valid:
+            repeated |= np.isin(windows, seen_earlier.values.to_numpy().view(np.uint64))
         at = np.flatnonzero(repeated)
         np.add.at(covered, at, 1)
         np.add.at(covered, at + width, -1)

@@ -56,6 +56,7 @@ def learn_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     About ``per_language`` documents of each language are read, chosen by a hash of their id.
     Rows without text, language or id teach nothing.
     """
+    documents = documents.select("doc_id", "lang", "text")
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(documents))
     sizes = labelled.groupBy("lang").count()
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
@@ -115,7 +116,8 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     mixture = language_mixture(spark, learn_languages(documents))
-    columns = [F.col("found.lang_pred").alias("lang") if c == "lang" else F.col(f"row.{c}") for c in documents.columns]
+    language = F.col("found.lang_pred").alias("lang")
+    columns = [language if name == "lang" else F.col("row")[name].alias(name) for name in documents.columns]
     return (
         documents.select(F.struct("*").alias("row"), mixture.alias("found"))
         .where(F.col("found.lang_pred") != UNDETERMINED)

@@ -101,19 +101,22 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix: repeated, whole, cut or left out as the mix takes them.
 
-    Columns are unchanged; ``n_chars`` follows the text. doc_ids must be unique.
+    Columns are unchanged; ``n_chars`` follows the text. doc_ids must be unique;
+    rows without one are left out.
     """
-    plan = mix_sources(documents).select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    whole = F.array_repeat(F.col("_size"), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
-    rest = F.col("_taken") % F.col("_size")
+    plan = mix_sources(documents).where("taken > 0").select("doc_id", "size", "taken")
+    whole = F.array_repeat(F.col("size"), F.floor(F.col("taken") / F.col("size")).cast("int"))
+    rest = F.col("taken") % F.col("size")
     copies = F.concat(whole, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
     # A text's first words with the white space before them.
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    start = F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")
-    return (
-        documents.join(plan.where(F.col("_taken") > 0), "doc_id")
-        .withColumn("_words", F.explode(copies))
-        .withColumn("text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(start))
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(documents.columns)
+    words = F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    start = F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), "")
+    # Kept whole as one column, a row can have columns of any name.
+    mixed = (
+        documents.select("doc_id", F.struct("*").alias("row"))
+        .join(plan, "doc_id")
+        .withColumn("n_words", F.explode(copies))
+        .withColumn("text", F.when(F.col("n_words") == F.col("size"), F.col("row.text")).otherwise(start))
     )
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return mixed.select([new.get(name, F.col("row")[name].alias(name)) for name in documents.columns])

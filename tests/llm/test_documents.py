@@ -18,6 +18,7 @@ from starforge.llm import (
     licenses,
     line_quality,
     packing,
+    personal_data,
     repeated_passages,
     simhash,
     source_mix,
@@ -263,6 +264,29 @@ def test_toxicity(spark):
     assert all(0 <= r.s < toxicity.THRESHOLD for r in frame.limit(5).select(toxicity.toxicity(spark, untrained).alias("s")).collect())
 
 
+def test_rows_of_one_id_lose_nothing_to_each_other(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    texts = [passage + " tail", "head " * 3 + passage, passage + " " + " ".join(f"v{i}" for i in range(50))]
+    frame = documents(spark, texts).withColumn("doc_id", F.lit(4).cast("long"))
+    alone = repeated_passages.remove_repeated_passages(frame).collect()
+    assert sorted(row.kept_text for row in alone) == sorted(texts)
+    earlier = documents(spark, [passage])
+    cleaned = repeated_passages.remove_repeated_passages(frame.union(earlier)).where("doc_id = 4").collect()
+    assert sorted((row.n_words, row.n_removed) for row in cleaned) == [(31, 30), (33, 30), (80, 30)]
+
+
+@pytest.mark.parametrize("job", [
+    simhash.keep_one_per_group, source_mix.mixed_documents, language_mixture.keep_identified, personal_data.mask_documents,
+])
+def test_further_columns_may_have_any_name(spark, job):
+    frame = documents(spark, ["a b c d e", "some other words", "third"])
+    names = ["size", "taken", "_size", "n_words", "row", "found", "count", "fingerprint", "component_id", "a.b"]
+    wide = frame.select("*", *(F.lit(name).alias(name) for name in names))
+    result = job(wide)
+    assert result.columns == wide.columns
+    assert all(list(row)[-len(names):] == names for row in result.collect())
+
+
 @pytest.mark.parametrize("job", [
     simhash.near_duplicate_groups, source_mix.mix_sources, source_mix.mixed_documents, line_quality.quality_rules,
     repeated_passages.remove_repeated_passages, simhash.keep_one_per_group,

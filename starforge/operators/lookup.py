@@ -90,12 +90,18 @@ def invert_codes(codes: DataFrame) -> DataFrame:
     return codes.groupBy("label").agg(F.min("code").alias("code"))
 
 
-def encode_label(df: DataFrame, label: Column | str, inverted: DataFrame, out: str) -> DataFrame:
+def encode_label(
+    df: DataFrame, label: Column | str, inverted: DataFrame, out: str, aliases: dict[str, str] | None = None
+) -> DataFrame:
     """Add column ``out`` holding the code whose label equals ``label``; a miss gives NULL.
 
     ``inverted`` comes from ``invert_codes``, so each label matches at most one
-    code and the row count never changes.
+    code and the row count never changes. ``aliases`` maps other spellings to the
+    labels of the list, for lists that abbreviate or misspell a name.
     """
+    if aliases:
+        spellings = F.create_map(*(F.lit(text) for pair in aliases.items() for text in pair))
+        label = F.coalesce(F.try_element_at(spellings, col_of(label)), col_of(label))
     k = f"__label_{out}"
     right = inverted.select(F.col("label").alias(k), F.col("code").alias(out))
     return df.join(right, col_of(label) == F.col(k), "left").drop(k)

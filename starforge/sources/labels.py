@@ -4,17 +4,11 @@ The file declares code lists as ``value NAME`` blocks of ``CODE = 'LABEL'`` pair
 ended by ``;``. Comments ``/* ... */`` may span lines and may hold pairs that are
 not entries; labels may hold ``;`` and doubled quotes (``''``), and keep their
 padding. Every decoding step of the warehouse reads its lookups from this table.
-
-Stored as ``(line_no, line)`` rows, the file is parsed line by line in parallel.
-The only state that crosses lines (inside a comment or not, and which block is
-open) is carried forward by a two-level scan: within fixed chunks of lines, and
-across the per-chunk summaries, which number one per ``LINES_PER_CHUNK`` lines.
-A pair, a ``value NAME`` header and a block's ``;`` are each expected on one line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.schemas import LABEL_LINES
@@ -61,78 +55,14 @@ def parse_label_text(texts: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-# Lines per chunk of the two-level scan; chunk summaries number lines / LINES_PER_CHUNK.
-LINES_PER_CHUNK = 10_000
-
-# One token of a line: an entry, a quoted string outside an entry, a block header or a ';'.
-_TOKEN = "(?:" + _PAIR + ")|" + _QUOTED + r"|(?i:\bvalue\s++\$?+\w++)|;"
-
-
-def carry_forward(df: DataFrame, order: list[str], chunk: Column, is_marker: Column, state: Column,
-                  out: str) -> DataFrame:
-    """Add ``out``: the ``state`` of the last marker row strictly before each row in ``order``.
-
-    Rows are scanned within their chunk by a window; each chunk's last marker is
-    then carried into later chunks by a scan over the small table of chunk
-    summaries. Rows with no earlier marker get NULL.
-    """
-    marked = df.withColumn("__chunk", chunk).withColumn(
-        "__mark", F.when(is_marker, F.struct(state.alias("s"), F.struct(*order).alias("o")))
-    )
-    inside = Window.partitionBy("__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    marked = marked.withColumn("__prev", F.last("__mark", ignorenulls=True).over(inside))
-    last_in_chunk = marked.groupBy("__chunk").agg(F.max_by("__mark", F.col("__mark.o")).alias("__last"))
-    across = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_chunk.select(
-        F.col("__chunk").alias("__c"), F.last("__last", ignorenulls=True).over(across).alias("__carry")
-    )
-    joined = marked.join(carry, F.col("__chunk") == F.col("__c"), "left")
-    return joined.withColumn(out, F.coalesce("__prev", "__carry")["s"]).drop(
-        "__chunk", "__mark", "__prev", "__c", "__carry"
-    )
-
-
-def strip_comments(lines: DataFrame) -> DataFrame:
-    """``(line_no, t)``: each line without its carriage return and without comment text.
+def parse_label_file(lines: DataFrame) -> DataFrame:
+    """Code lists from one label file held as ``(line_no, line)`` rows.
 
-    A line holding ``/*`` or ``*/`` ends inside a comment exactly when a ``/*`` is
-    not followed by a ``*/`` on it, whatever its start state, so the start state
-    of every line is the end state of the last such line before it.
+    The lines are joined to one text first, since comments, lists and entries may
+    span lines. Such a file is written by hand and has about a thousand lines.
     """
-    t = F.regexp_replace("line", r"\r$", "")
-    df = lines.select("line_no", t.alias("t"))
-    has_delim = F.col("t").rlike(r"/\*|\*/")
-    ends_inside = F.col("t").rlike(r"/\*(?:(?!\*/).)*$")
-    df = carry_forward(df, ["line_no"], F.floor(F.col("line_no") / LINES_PER_CHUNK), has_delim, ends_inside,
-                       "__in")
-    starts_inside = F.coalesce(F.col("__in"), F.lit(False))
-    opened = F.when(
-        starts_inside,
-        F.when(F.col("t").contains("*/"), F.regexp_replace("t", r"^.*?\*/", "")).otherwise(F.lit("")),
-    ).otherwise(F.col("t"))
-    closed = F.regexp_replace(F.regexp_replace(opened, r"/\*.*?\*/", ""), r"/\*.*$", "")
-    return df.select("line_no", closed.alias("t"))
-
-
-def parse_label_file(lines: DataFrame) -> DataFrame:
-    """Code lists from the label file held as ``(line_no, line)`` rows, parsed line by line."""
-    clean = strip_comments(lines)
-    tokens = clean.select(
-        "line_no", F.posexplode(F.regexp_extract_all(F.col("t"), F.lit(_TOKEN), 0)).alias("pos", "tok")
-    )
-    header = F.regexp_extract("tok", r"(?i)^value\s++\$?+(\w++)$", 1)
-    is_header = header != ""
-    is_marker = is_header | (F.col("tok") == ";")
-    scanned = carry_forward(
-        tokens, ["line_no", "pos"], F.floor(F.col("line_no") / LINES_PER_CHUNK), is_marker,
-        F.when(is_header, header), "list_name",
-    )
-    pairs = scanned.where(F.col("list_name").isNotNull() & F.col("tok").rlike("^" + _PAIR + "$"))
-    return pairs.select(
-        "list_name",
-        _unquote(F.regexp_extract("tok", "^" + _PAIR + "$", 1)).alias("code"),
-        _unquote(F.regexp_extract("tok", "^" + _PAIR + "$", 2)).alias("label"),
-    )
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", F.regexp_replace("line", r"\r$", "").alias("line"))))
+    return parse_label_text(lines.agg(F.array_join(in_order["line"], "\n").alias("text")))
 
 
 def read_label_file(spark: SparkSession, path: str) -> DataFrame:

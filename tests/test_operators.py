@@ -91,6 +91,8 @@ def test_lookups_keep_row_count(spark):
     names = spark.createDataFrame([("AIR",), ("air",), (None,)], "n STRING")
     got = col(encode_label(names, "n", invert_codes(codes), "code"), "code")
     assert got == ["01", None, None]
+    got = col(encode_label(names, "n", invert_codes(codes), "code", aliases={"air": "AIR"}), "code")
+    assert got == ["01", "01", None]
 
 
 def test_bucket_and_backfill(spark):

@@ -6,10 +6,10 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.schemas import AIRPORT_CODES, CITY_TEMPERATURE
+from starforge.schemas import AIRPORT_CODES, CITY_TEMPERATURE, LABEL_LINES
 from starforge.sources.files import read_csv, write_csv
 from starforge.sources.ingest import read_zipped_csv
-from starforge.sources.labels import read_label_file
+from starforge.sources.labels import parse_label_file, read_label_file
 from starforge.sources.tables import RawTables
 from tests.compare import rows_of
 from tests.fixtures import LABEL_TEXT
@@ -67,3 +67,12 @@ def test_csv_null_tokens_and_quoted_newlines(spark, tmp_path):
     write_csv(df, path)
     back = read_csv(spark, path, schema=df.schema, multi_line=True, null_tokens=["NA"])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([("a", 'say "hi"\nthere'), (None, "x")], key=repr)
+
+
+def test_label_entries_and_comments_may_span_lines(spark):
+    # Made-up label lines.
+    text = ["value colour 1 = 'RED'", "2 /* two", "lines */ = 'BLUE' /* 3 = 'NONE' */", ";", "value open 4 = 'LOST'"]
+    lines = spark.createDataFrame([(i, line + "\r") for i, line in enumerate(text)], LABEL_LINES)
+    found = parse_label_file(lines.repartition(3)).collect()
+    assert sorted(map(tuple, found)) == [("colour", "1", "RED"), ("colour", "2", "BLUE")]
+    assert parse_label_file(lines.limit(0)).count() == 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import epoch_days_to_date, text_to_date
+from starforge.functions.dates import calendar_parts, epoch_days_to_date, text_to_date
 from starforge.functions.scalars import truncate_to_int
 from starforge.operators.lookup import bounded_broadcast
 from starforge.plans.checks import LATE_AFTER_DAYS
@@ -184,19 +184,18 @@ def visa_mix_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrivals_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    """Arrivals per (year, month, weekday) of the date dimension, joined on the arrival date.
+    """Arrivals per (year, month, weekday) as the date dimension has them for the arrival date.
 
-    Arrivals are first counted per date, so the join to the dimension moves one
-    row per date rather than one per record.
+    Every arrival date is in the dimension, so its calendar parts are taken from
+    the date itself. Arrivals are first counted per date.
     """
     w = Warehouse(spark, root)
     per_day = (
         w.arrivals(["dates"]).where(F.col("stdArrdate").isNotNull())
         .groupBy("stdArrdate").agg(F.count(F.lit(1)).alias("n"))
     )
-    dim = w.date_dimension()
-    joined = per_day.join(dim, F.col("stdArrdate") == F.col("dateEvent"))
-    return joined.groupBy("year", "month", "weekday").agg(F.sum("n").alias("arrivals"))
+    parts = calendar_parts("stdArrdate")
+    return per_day.groupBy(*(parts[name].alias(name) for name in ("year", "month", "weekday"))).agg(F.sum("n").alias("arrivals"))
 
 
 def arrivals_by_week(spark: SparkSession, root: str) -> DataFrame:
@@ -206,9 +205,8 @@ def arrivals_by_week(spark: SparkSession, root: str) -> DataFrame:
         w.arrivals(["state", "dates"]).where(F.col("stdArrdate").isNotNull())
         .groupBy(F.col("i94addr").alias("state"), "stdArrdate").agg(F.count(F.lit(1)).alias("n"))
     )
-    dim = w.date_dimension()
-    joined = per_day.join(dim, F.col("stdArrdate") == F.col("dateEvent"))
-    return joined.groupBy("state", "year", "week").agg(F.sum("n").alias("arrivals"))
+    parts = calendar_parts("stdArrdate")
+    return per_day.groupBy("state", *(parts[name].alias(name) for name in ("year", "week"))).agg(F.sum("n").alias("arrivals"))
 
 
 # Age bands: (label, lower bound inclusive) in ascending order of whole years.
@@ -281,15 +279,18 @@ def month_over_month_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def rolling_7day_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Trailing seven-day arrival totals per state for every day of its arrival span.
 
-    Days without arrivals are generated from each state's first-to-last span and
-    filled with 0; the window then runs over one row per state and day.
+    Each day with arrivals is followed by the days up to the next one, with 0
+    arrivals; the window then runs over one row per state and day.
     """
     daily = daily_state_counts(Warehouse(spark, root).arrivals(["state", "dates"]))
-    spans = daily.groupBy("state").agg(F.min("arrival_date").alias("lo"), F.max("arrival_date").alias("hi"))
-    days = spans.select("state", F.explode(F.sequence("lo", "hi")).alias("day"))
-    filled = days.join(
-        daily.withColumnRenamed("arrival_date", "day"), ["state", "day"], "left"
-    ).withColumn("arrivals", F.coalesce(F.col("arrivals"), F.lit(0).cast("bigint")))
+    following = F.lead("arrival_date").over(Window.partitionBy("state").orderBy("arrival_date"))
+    last_day = F.coalesce(F.date_sub(following, 1), "arrival_date")
+    arrivals = F.when(F.col("day") == F.col("arrival_date"), F.col("arrivals")).otherwise(F.lit(0).cast("bigint"))
+    filled = (
+        daily.withColumn("last_day", last_day)
+        .withColumn("day", F.explode(F.sequence("arrival_date", "last_day")))
+        .select("state", "day", arrivals.alias("arrivals"))
+    )
     w = Window.partitionBy("state").orderBy("day").rowsBetween(-6, 0)
     return filled.select("state", "day", "arrivals", F.sum("arrivals").over(w).alias("arrivals_7d"))
 

@@ -12,10 +12,12 @@ import math
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.config import checkpoint_dir
 from starforge.functions.scalars import present, truncate_to_int
+from starforge.operators.lookup import bounded_broadcast
 from starforge.plans.climate import dated
 from starforge.plans.stays import stays
 from starforge.plans.warehouse import Warehouse
@@ -96,88 +98,92 @@ SCORE_STAY_MONTHS = (10, 12)
 def predict_stay_length(spark: SparkSession, root: str) -> DataFrame:
     """Predict stay days for arrivals of October to December from stays of January to September.
 
-    Stay length is driven by the visa category (business, pleasure, student);
-    classes of admission within a category share a distribution, so the median
-    of the whole category is a steadier estimate than each class's own median.
-    Rows fall back to their class's median, then to the overall median.
+    The prediction is the median stay of the class of admission, or the overall
+    median for a class without training stays. One pass learns all medians; they
+    form a single row, as classes of admission are few, so scored rows never shuffle.
     """
     a = Warehouse(spark, root).arrivals(["dates"])
-    lo, hi = TRAIN_STAY_MONTHS
-    train = stays(a.where(F.col("i94mon").between(lo, hi)))
-    med = F.percentile(F.col("stay_days"), F.lit(0.5))
-    by_visa = train.groupBy(F.col("i94visa").alias("__visa")).agg(med.alias("__m_visa"))
-    by_type = train.groupBy(F.col("visatype").alias("__type")).agg(med.alias("__m_type"))
-    overall = train.agg(med.alias("__m_all"))
-    lo, hi = SCORE_STAY_MONTHS
-    score = a.where(F.col("i94mon").between(lo, hi)).select("cicid", "i94visa", "visatype")
-    out = (
-        score.join(by_visa, F.col("i94visa") == F.col("__visa"), "left")
-        .join(by_type, F.col("visatype") == F.col("__type"), "left")
-        .crossJoin(F.broadcast(overall))
+    train = stays(a.where(F.col("i94mon").between(*TRAIN_STAY_MONTHS)))
+    medians = train.rollup("visatype").agg(
+        F.grouping("visatype").alias("total"), F.percentile(F.col("stay_days"), F.lit(0.5)).alias("days")
     )
-    pred = F.greatest(F.lit(0.0), F.coalesce("__m_visa", "__m_type", "__m_all", F.lit(0.0)))
-    return out.select("cicid", pred.cast("double").alias("predicted_stay_days"))
+    of_class = F.when((F.col("total") == 0) & F.col("visatype").isNotNull(), F.struct("visatype", "days"))
+    learned = medians.agg(
+        F.map_from_entries(F.collect_list(of_class)).alias("__by_class"),
+        F.max(F.when(F.col("total") == 1, F.col("days"))).alias("__overall"),
+    )
+    score = a.where(F.col("i94mon").between(*SCORE_STAY_MONTHS)).select("cicid", "visatype")
+    days = F.coalesce(F.try_element_at("__by_class", F.col("visatype")), "__overall", F.lit(0.0))
+    return score.crossJoin(F.broadcast(learned)).select("cicid", days.cast("double").alias("predicted_stay_days"))
 
 
-# Travel modes learned by the classifier and the codes that mean "unknown".
+# Travel modes learned by the classifier and the code that means "unknown".
 KNOWN_MODES = [1.0, 2.0, 3.0]
 UNKNOWN_MODE = 9.0
 HOLDOUT_MODULUS = 5
-MIN_SUPPORT = 3
+# How many records of its own a group needs to weigh as much as the wider group it belongs to.
+# Whether a carrier is given tells modes apart at once; ports and flights differ mostly by chance.
+PRIOR_RECORDS = {"all": 1, "carrier": 1, "port": 1000, "flight": 1000}
 
 
-def _majority(train: DataFrame, keys: list[Column], name: str) -> DataFrame:
-    """Most frequent mode per key (ties to the smaller mode), for keys seen at least MIN_SUPPORT times."""
-    k = [c.alias(f"__{name}{i}") for i, c in enumerate(keys)]
-    counts = train.groupBy(*k, "__mode").agg(F.count(F.lit(1)).alias("__n"))
-    knames = [f"__{name}{i}" for i in range(len(keys))]
-    w = Window.partitionBy(*knames).orderBy(F.desc("__n"), F.asc("__mode"))
-    ranked = counts.withColumn("__rank", F.row_number().over(w)).withColumn(
-        "__support", F.sum("__n").over(Window.partitionBy(*knames))
-    )
-    return ranked.where((F.col("__rank") == 1) & (F.col("__support") >= MIN_SUPPORT)).select(
-        *knames, F.col("__mode").alias(f"__pred_{name}")
-    )
+def _smoothed(seen: Column, wider: Column, prior: int) -> Column:
+    """Mode rates of a group from its counts, drawn towards the rates of the wider group."""
+    seen = F.coalesce(seen, F.array_repeat(F.lit(0).cast("bigint"), len(KNOWN_MODES)))
+    total = F.aggregate(seen, F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return F.zip_with(seen, wider, lambda n, rate: (n + prior * rate) / (total + prior))
 
 
 def classify_unreported_mode(spark: SparkSession, root: str) -> DataFrame:
     """Fill travel mode for records reported as unknown, from carrier, flight and port.
 
-    A back-off classifier of majority votes: the mode most often seen with the
-    same carrier and flight; else with the same port and carrier presence; else
-    with the same carrier presence; else the most common mode. Records whose
-    number is divisible by 5 are held out of training and scored for accuracy.
+    The likeliest mode is taken from smoothed rates: those of all records are
+    refined by whether a carrier is given, then by port, then by flight. A group
+    with few records hardly moves the rates, and one never seen leaves them as
+    they are. Records whose number is divisible by 5 are held out of training and
+    scored for accuracy.
     """
     raw = Warehouse(spark, root).raw.arrival_records
     cicid = truncate_to_int("cicid")
-    labelled = F.col("i94mode").isin(KNOWN_MODES)
-    holdout = labelled & (cicid % HOLDOUT_MODULUS == 0)
-    df = raw.select(
-        cicid.alias("cicid"), "airline", "fltno", "i94port", F.col("i94mode").alias("__mode"),
-        F.coalesce(holdout, F.lit(False)).alias("holdout"),
-        F.coalesce(labelled, F.lit(False)).alias("__labelled"),
-        F.col("airline").isNull().alias("__no_airline"),
+    labelled = F.coalesce(F.col("i94mode").isin(KNOWN_MODES), F.lit(False))
+    holdout = labelled & F.coalesce(cicid % HOLDOUT_MODULUS == 0, F.lit(False))
+    records = raw.select(
+        cicid.alias("cicid"), F.col("airline").isNull().alias("no_carrier"), "i94port", "airline", "fltno", "i94mode",
+        labelled.alias("labelled"), holdout.alias("holdout"),
+    )
+    keys = ["no_carrier", "i94port", "airline", "fltno"]
+    levels = {"all": [], "carrier": keys[:1], "port": keys[:2], "flight": ["no_carrier", "airline", "fltno"]}
+    checkpoint_dir(spark)
+    counts = (
+        records.where("labelled AND NOT holdout")
+        .groupingSets([[F.col(key) for key in level] for level in levels.values()], *keys)
+        .agg(
+            F.grouping_id().alias("level"),
+            F.array(*(F.count_if(F.col("i94mode") == mode) for mode in KNOWN_MODES)).alias("seen"),
+        )
+        .checkpoint()
     )
-    train = df.where(F.col("__labelled") & ~F.col("holdout"))
-    flight = _majority(train, [F.col("airline"), F.col("fltno")], "flight")
-    port = _majority(train, [F.col("i94port"), F.col("__no_airline")], "port")
-    carrier = _majority(train, [F.col("__no_airline")], "carrier")
-    overall = _majority(train, [F.lit(1)], "all")
-    unknown = ~present("__mode") | (F.col("__mode") == UNKNOWN_MODE)
-    score = df.where(F.col("holdout") | unknown)
-    out = (
-        score.join(flight, (F.col("airline") == F.col("__flight0")) & (F.col("fltno") == F.col("__flight1")), "left")
-        .join(port, (F.col("i94port") == F.col("__port0")) & (F.col("__no_airline") == F.col("__port1")), "left")
-        .join(F.broadcast(carrier), F.col("__no_airline") == F.col("__carrier0"), "left")
-        .crossJoin(F.broadcast(overall.drop("__all0")))
+    rows = counts.count()
+
+    scored = records.where(F.col("holdout") | ~present("i94mode") | (F.col("i94mode") == UNKNOWN_MODE))
+    rates = F.array_repeat(F.lit(1 / len(KNOWN_MODES)), len(KNOWN_MODES))
+    for name, level in levels.items():
+        # The level's number has a bit for each key that it leaves out.
+        number = int("".join("0" if key in level else "1" for key in keys), 2)
+        own = counts.where(F.col("level") == number).select(
+            *(F.col(key).alias(f"{name}_{key}") for key in level), F.col("seen").alias(name)
+        )
+        same = [F.col(key) == F.col(f"{name}_{key}") for key in level] or F.lit(True)
+        scored = scored.join(bounded_broadcast(own, rows), same, "left")
+        rates = _smoothed(F.col(name), rates, PRIOR_RECORDS[name])
+    mode = F.array_position(F.col("rates"), F.array_max("rates"))
+    return scored.select("cicid", "holdout", rates.alias("rates")).select(
+        "cicid", "holdout", mode.cast("int").alias("predicted_mode")
     )
-    pred = F.coalesce("__pred_flight", "__pred_port", "__pred_carrier", "__pred_all")
-    return out.select("cicid", "holdout", pred.cast("int").alias("predicted_mode"))
 
 
-# Climate clustering: number of clusters, iteration cap and convergence tolerance.
+# Climate clustering: number of clusters and iterations to begin with.
 CLIMATE_CLUSTERS = 4
-CLIMATE_MAX_ITER = 100
+CLIMATE_ITERATIONS = 100
 CLIMATE_SEED = 7
 
 
@@ -198,15 +204,17 @@ def monthly_profiles(temps: DataFrame) -> DataFrame:
 def cluster_cities_by_climate(spark: SparkSession, root: str, k: int = CLIMATE_CLUSTERS) -> DataFrame:
     """Cluster cities by their twelve monthly mean temperatures with k-means run to convergence.
 
-    Spark ML's k-means iterates until no centre moves (tolerance 0) or the
-    iteration cap is reached; returns each city's cluster, its distance to the
-    cluster centre and its profile.
+    A fit that ends before no centre moves any more is repeated with twice the
+    iterations. Returns each city's cluster, its distance to the cluster centre
+    and its profile.
     """
     profiles = monthly_profiles(Warehouse(spark, root).temperatures())
     cols = [f"m{m}" for m in range(1, 13)]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(profiles)
-    model = KMeans(k=k, maxIter=CLIMATE_MAX_ITER, tol=0.0, seed=CLIMATE_SEED, featuresCol="features",
-                   predictionCol="cluster").fit(vec)
+    means = KMeans(k=k, maxIter=CLIMATE_ITERATIONS, tol=0.0, seed=CLIMATE_SEED, featuresCol="features",
+                   predictionCol="cluster")
+    while (model := means.fit(vec)).summary.numIter >= means.getMaxIter():
+        means.setMaxIter(2 * means.getMaxIter())
     scored = model.transform(vec)
     centres = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster INT, centre ARRAY<DOUBLE>"

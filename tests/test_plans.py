@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.config import run_folder
@@ -45,3 +46,11 @@ def test_state_filter_prunes_partitions(spark, data_root):
     text = formatted(one)
     assert "PartitionFilters" in text and "stateCode" in text.split("PartitionFilters")[1].splitlines()[0]
     assert one.count() == w.temperatures().where(F.col("stateCode") == "NR").count()
+
+
+@pytest.mark.parametrize("report", [
+    arrival_reports.rolling_7day_arrivals, arrival_reports.arrivals_by_week, arrival_reports.arrivals_by_weekday,
+])
+def test_reports_scan_the_arrivals_once(spark, data_root, report):
+    text = formatted(report(spark, str(data_root / "sf0.01")))
+    assert len(re.findall(r"^Location: .*arrival_records", text, re.MULTILINE)) == 1

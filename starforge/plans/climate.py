@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.config import checkpoint_dir
+from starforge.operators.nearest import nearest_places
 from starforge.plans.arrival_reports import daily_state_counts
+from starforge.plans.places import CITY_LOCATIONS_FROM_AIRPORTS_SQL, city_locations_from_airports
 from starforge.plans.warehouse import WAREHOUSE_WITH, Warehouse
 
 EPOCH_1970 = "1970-01-01"
@@ -115,6 +118,22 @@ def temperature_trend_by_city(spark: SparkSession, root: str) -> DataFrame:
     return out.select("cityCode", "readings", slope.alias("slope_per_year"), "mean_temperature")
 
 
+def fill_city_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly temperatures for cities without readings, from the nearest city that has them."""
+    checkpoint_dir(spark)
+    monthly = monthly_temperature_by_city(spark, root).checkpoint()
+    places = city_locations_from_airports(spark, root).select(
+        "city_code", F.col("mean_longitude").alias("longitude"), F.col("mean_latitude").alias("latitude")
+    )
+    with_readings = monthly.select(F.col("cityCode").alias("city_code")).distinct()
+    cities = Warehouse(spark, root).cities().join(with_readings, "city_code", "left_anti")
+    donors = places.join(with_readings, "city_code", "left_semi")
+    nearest = nearest_places(places.join(cities, "city_code", "left_semi"), donors, "city_code")
+    return nearest.join(monthly, F.col("nearest") == F.col("cityCode")).select(
+        "city_code", "year", "month", F.col("nearest").alias("donor_city"), "distance_km", "avg_temperature"
+    )
+
+
 # DuckDB statements of the reports above, used by the tests as independent definitions.
 MONTHLY_TEMPERATURE_BY_STATE_SQL = WAREHOUSE_WITH + """
 SELECT stateCode, Year, Month, count(*) AS readings, avg(AvgTemperature) AS avg_temperature,
@@ -126,6 +145,26 @@ SELECT cityCode, CAST(year(temperatureDate) AS INTEGER) AS year, CAST(month(temp
        count(DISTINCT temperatureDate) AS days, avg(AvgTemperature) AS avg_temperature
 FROM temperatures WHERE temperatureDate IS NOT NULL GROUP BY ALL"""
 
+FILL_CITY_TEMPERATURES_SQL = WAREHOUSE_WITH + f""",
+monthly AS (
+  SELECT cityCode, CAST(year(temperatureDate) AS INTEGER) AS year, CAST(month(temperatureDate) AS INTEGER) AS month,
+         avg(AvgTemperature) AS avg_temperature
+  FROM temperatures WHERE temperatureDate IS NOT NULL GROUP BY ALL
+), places AS ({CITY_LOCATIONS_FROM_AIRPORTS_SQL}
+), pairs AS (
+  SELECT a.city_code, b.city_code AS donor_city,
+    2 * 6371 * asin(least(1, sqrt(pow(sin(radians(b.mean_latitude - a.mean_latitude) / 2), 2)
+      + cos(radians(a.mean_latitude)) * cos(radians(b.mean_latitude))
+      * pow(sin(radians(b.mean_longitude - a.mean_longitude) / 2), 2)))) AS distance_km
+  FROM places a, places b
+  WHERE a.city_code IN (SELECT city_code FROM cities) AND a.city_code NOT IN (SELECT cityCode FROM monthly)
+    AND b.city_code IN (SELECT cityCode FROM monthly)
+), best AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY city_code ORDER BY distance_km, donor_city) = 1
+)
+SELECT b.city_code, m.year, m.month, b.donor_city, b.distance_km, m.avg_temperature
+FROM best b JOIN monthly m ON m.cityCode = b.donor_city"""
+
 STATE_DAY_ARRIVALS_TEMPERATURE_SQL = WAREHOUSE_WITH + """,
 a AS (SELECT i94addr AS state, stdArrdate AS day, count(*) AS arrivals FROM arrivals
       WHERE stdArrdate IS NOT NULL GROUP BY ALL),

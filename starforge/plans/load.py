@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starforge.config import run_folder
 from starforge.plans.checks import unlinked_ports_frame
@@ -23,6 +24,7 @@ from starforge.plans.warehouse import (
     build_arrivals,
     date_events,
     quality_checks,
+    recover_temperatures,
 )
 from starforge.schemas import (
     DATE_EVENTS,
@@ -30,9 +32,11 @@ from starforge.schemas import (
     PORT_REPORT,
     REPORT_KEYS,
     STORED_TABLES,
+    TEMPERATURES,
     TEMPERATURES_PARTITIONS,
 )
 from starforge.sources.files import (
+    newest_complete,
     read_csv,
     read_partitioned,
     write_append,
@@ -44,6 +48,9 @@ from starforge.sources.files import (
 # Partition column that holds the identity of the delivery a fact row came with.
 DELIVERY = "delivery"
 
+# Folder inside a fact that holds its compactions; plain readers of the fact skip it.
+COMPACTED = "_compacted"
+
 TABLE_ORDER = ["immigrations", "temperatures", "cities", "population", "airports", "dateevents"]
 
 
@@ -51,12 +58,17 @@ def table_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
+def fact_path(spark: SparkSession, path: str) -> str:
+    """Where the rows of the fact at ``path`` lie: its newest complete compaction, or ``path`` itself."""
+    return newest_complete(spark, f"{path}/{COMPACTED}") or path
+
+
 def read_stored(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Read a stored table back with its declared schema (partition columns typed)."""
     schema, parts = STORED_TABLES[name]
     path = table_path(out, name)
     if parts:
-        return read_partitioned(spark, path, schema)
+        return read_partitioned(spark, fact_path(spark, path), schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -107,6 +119,7 @@ def store_delivery(df: DataFrame, path: str, by: list[str], delivery: str) -> in
     deliveries stay, also in partitions that this one fills. Storing the same delivery again,
     for example after a stop, replaces its own rows.
     """
+    path = fact_path(df.sparkSession, path)
     return write_partitioned(df.withColumn(DELIVERY, F.lit(delivery)), path, [*by, DELIVERY], mode="replace")
 
 
@@ -247,6 +260,21 @@ def read_partitioned_facts(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, out, "temperatures")
 
 
+def recover_dropped_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Add the readings lost to unlisted state names to the stored temperatures fact; returns them.
+
+    They are a delivery of their own, so recovering them again adds nothing.
+    """
+    w = Warehouse(spark, root)
+    path = table_path(run_folder(spark, "temperatures"), "temperatures")
+    source = delivery_id(w.raw.city_temperature)
+    store_delivery(w.temperatures(), path, TEMPERATURES_PARTITIONS, source)
+    recovered = recover_temperatures(w.raw.city_temperature, w.raw.city_demographics, w.codes)
+    store_delivery(recovered, path, TEMPERATURES_PARTITIONS, f"recovered-{source}")
+    stored = read_partitioned(spark, path, StructType([*TEMPERATURES.fields, StructField(DELIVERY, StringType())]))
+    return stored.where(F.col(DELIVERY) == f"recovered-{source}").select(*TEMPERATURES.fieldNames())
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Referential checks between the built cities and temperatures, saved as CSV reports and read back."""
     w = Warehouse(spark, root)

@@ -65,6 +65,9 @@ ORACLE_SQL: dict[str, str] = {
     "airports_by_state_type": pl.AIRPORTS_BY_STATE_TYPE_SQL,
     "airport_elevation_by_state": pl.AIRPORT_ELEVATION_BY_STATE_SQL,
     "city_summary_by_state": pl.CITY_SUMMARY_BY_STATE_SQL,
+    "port_to_temperature_links": pl.PORT_TO_TEMPERATURE_LINKS_SQL,
+    "fill_city_temperatures": cl.FILL_CITY_TEMPERATURES_SQL,
+    "recover_dropped_temperatures": wh.RECOVERED_TEMPERATURES_SQL,
     "city_locations_from_airports": pl.CITY_LOCATIONS_FROM_AIRPORTS_SQL,
     "cities_without_airports": ck.CITIES_WITHOUT_AIRPORTS_SQL,
     "airports_without_city": ck.AIRPORTS_WITHOUT_CITY_SQL,

@@ -79,6 +79,23 @@ def city_locations_from_airports(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def port_to_temperature_links(spark: SparkSession, root: str) -> DataFrame:
+    """Per port of entry: arrivals, and how many airports, cities and cities with temperatures it leads to."""
+    w = Warehouse(spark, root)
+    cities = w.cities().select("city_code").distinct().withColumn("__city", F.col("city_code"))
+    readings = w.temperatures().select(F.col("cityCode").alias("city_code")).distinct()
+    readings = readings.withColumn("__reading", F.col("city_code"))
+    links = w.airports().join(cities, "city_code", "left").join(readings, "city_code", "left")
+    linked = links.groupBy(F.col("iata_code").alias("__port")).agg(
+        F.count_distinct("ident").alias("airports"),
+        F.count_distinct("__city").alias("cities"),
+        F.count_distinct(F.when(F.col("__city").isNotNull(), F.col("__reading"))).alias("temperature_cities"),
+    )
+    arrivals = w.raw.arrival_records.groupBy("i94port").agg(F.count(F.lit(1)).alias("arrivals"))
+    out = arrivals.join(linked, F.col("i94port") == F.col("__port"), "left").drop("__port")
+    return out.fillna(0, ["airports", "cities", "temperature_cities"])
+
+
 # DuckDB statements of the reports above, used by the tests as independent definitions.
 CITY_RACE_SHARE_SQL = """
 WITH p AS (SELECT DISTINCT City || '_' || state_code AS city_code, Race AS race, count FROM city_demographics),
@@ -109,6 +126,16 @@ SELECT state_code, count(DISTINCT city_code) AS cities, CAST(sum(total_populatio
   min(median_age) AS min_median_age, max(median_age) AS max_median_age
 FROM cities GROUP BY ALL"""
 
+PORT_TO_TEMPERATURE_LINKS_SQL = WAREHOUSE_WITH + """
+SELECT i94port, count(*) AS arrivals,
+  (SELECT count(DISTINCT ident) FROM airports WHERE iata_code = i94port) AS airports,
+  (SELECT count(DISTINCT city_code) FROM airports
+   WHERE iata_code = i94port AND city_code IN (SELECT city_code FROM cities)) AS cities,
+  (SELECT count(DISTINCT city_code) FROM airports
+   WHERE iata_code = i94port AND city_code IN (SELECT city_code FROM cities)
+     AND city_code IN (SELECT cityCode FROM temperatures)) AS temperature_cities
+FROM arrival_records GROUP BY i94port"""
+
 CITY_LOCATIONS_FROM_AIRPORTS_SQL = """
 WITH u AS (SELECT DISTINCT * FROM airport_codes WHERE iso_country = 'US' AND municipality IS NOT NULL),
 p AS (SELECT municipality || '_' || right(iso_region, 2) AS city_code,

@@ -161,9 +161,16 @@ def build_temperatures(raw: DataFrame, codes: CodeLists) -> DataFrame:
     reading, state code or city code are dropped; an impossible date becomes NULL
     and is kept.
     """
-    us = filter_equals(raw, "Country", "US").drop("Region", "Country")
-    us = dedupe_rows(us)
-    keyed = with_state_code(us, "State", codes, "stateCode")
+    return complete_temperatures(with_state_code(us_temperatures(raw), "State", codes, "stateCode"))
+
+
+def us_temperatures(raw: DataFrame) -> DataFrame:
+    """US readings without whole-row repeats."""
+    return dedupe_rows(filter_equals(raw, "Country", "US").drop("Region", "Country"))
+
+
+def complete_temperatures(keyed: DataFrame) -> DataFrame:
+    """Rows of the temperatures fact from readings with a ``stateCode``; incomplete ones go."""
     keyed = keyed.withColumn("cityCode", composite_key("City", "stateCode"))
     kept = drop_incomplete(keyed, ["Month", "Day", "Year", "AvgTemperature", "stateCode", "cityCode"])
     return kept.select(
@@ -172,6 +179,27 @@ def build_temperatures(raw: DataFrame, codes: CodeLists) -> DataFrame:
     )
 
 
+def demographic_state_names(demographics: DataFrame, codes: CodeLists) -> DataFrame:
+    """``(name, stateCode)``: upper-cased state names that the demographics give one known code each."""
+    named = demographics.groupBy(F.upper("State").alias("name")).agg(
+        F.min("state_code").alias("stateCode"),
+        ((F.count("state_code") == F.count(F.lit(1))) & (F.min("state_code") == F.max("state_code"))).alias("__one"),
+    )
+    known = codes.entries(STATE_LIST).where(F.col("code") != STATE_OTHER_CODE)
+    return named.where("__one").drop("__one").join(known, F.col("stateCode") == F.col("code"), "left_semi")
+
+
+def recover_temperatures(raw: DataFrame, demographics: DataFrame, codes: CodeLists) -> DataFrame:
+    """Readings that ``build_temperatures`` drops for their state's name only, keyed by the demographics' names.
+
+    The state list abbreviates and misspells some names; the demographics write them in full.
+    No reading is in both results.
+    """
+    missed = with_state_code(us_temperatures(raw), "State", codes, "stateCode").where(F.col("stateCode").isNull())
+    names = demographic_state_names(demographics, codes)
+    return complete_temperatures(missed.drop("stateCode").join(names, F.upper("State") == F.col("name")))
+
+
 CITY_COLUMNS = [
     "City", "State", "median_age", "male_population", "female_population", "total_population",
     "number_of_veterans", "foreign_born", "average_household_size", "state_code", "city_code",
@@ -390,6 +418,25 @@ airports AS (
 WAREHOUSE_WITH = ("WITH " + CODE_LISTS_SQL + "," + ARRIVALS_SQL + "," + TEMPERATURES_SQL + "," + CITIES_SQL
                   + "," + AIRPORTS_SQL + "\n")
 
+RECOVERED_TEMPERATURES_SQL = WAREHOUSE_WITH + r""",
+names AS (
+  SELECT upper(State) AS name, min(state_code) AS code FROM city_demographics GROUP BY 1
+  HAVING count(DISTINCT state_code) = 1 AND count(*) = count(state_code)
+), listed AS (
+  SELECT code, label FROM code_lists WHERE list_name = 'i94addrl'
+), us AS (
+  SELECT DISTINCT State, City, Month, Day, Year, AvgTemperature FROM city_temperature
+  WHERE Country = 'US' AND Month IS NOT NULL AND Day IS NOT NULL AND Year IS NOT NULL AND City IS NOT NULL
+    AND AvgTemperature IS NOT NULL AND NOT isnan(AvgTemperature)
+)
+SELECT Month, Day, Year, AvgTemperature, n.code AS stateCode, City || '_' || n.code AS cityCode,
+       try_strptime(CAST(Year AS VARCHAR) || '-' || lpad(CAST(Month AS VARCHAR), 2, '0') || '-'
+                    || lpad(CAST(Day AS VARCHAR), 2, '0'), '%Y-%m-%d')::DATE AS temperatureDate
+FROM us JOIN names n ON n.name = upper(us.State)
+WHERE n.code IN (SELECT code FROM listed WHERE code <> '99')
+  AND upper(us.State) NOT IN (SELECT label FROM listed)
+  AND regexp_replace(upper(us.State), '^(N|S|E|W)(ORTH|OUTH|AST|EST) ', '\1. ') NOT IN (SELECT label FROM listed)"""
+
 BUILD_ARRIVALS_SQL = WAREHOUSE_WITH + "SELECT * FROM arrivals"
 BUILD_TEMPERATURES_SQL = WAREHOUSE_WITH + "SELECT * FROM temperatures"
 BUILD_CITIES_SQL = WAREHOUSE_WITH + "SELECT * FROM cities"

@@ -137,6 +137,16 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
     return spark.sql(query, **tables)
 
 
+def newest_complete(spark: SparkSession, path: str) -> str | None:
+    """The last of the numbered tables under ``path`` whose write has succeeded, if any.
+
+    Readers that go through it never see a part of a table, also after a stop during a write.
+    """
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((status.getPath().getParent().toString() for status in found or []), default=None)
+
+
 def parquet_table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table (a folder with only ``_``-prefixed entries does not)."""
     try:

@@ -29,6 +29,7 @@ from starforge.plans.load import store_delivery
 from starforge.plans.quarantine import with_reasons
 from starforge.plans.warehouse import WAREHOUSE_WITH, build_arrivals, date_events, with_arrival_state
 from starforge.schemas import ARRIVAL_RECORDS, IMMIGRATIONS_PARTITIONS
+from starforge.sources.files import newest_complete
 
 # Watermark of the finalised daily counts: how long after a day's latest event
 # time records for that day are still accepted.
@@ -107,11 +108,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     A result is complete once its write has succeeded, so readers never see a part of one,
     also after a stop during a write.
     """
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    if not found:
+    newest = newest_complete(spark, path)
+    if newest is None:
         raise FileNotFoundError(f"no complete result under {path}")
-    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+    return spark.read.parquet(newest)
 
 
 def running_aggregate(agg: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

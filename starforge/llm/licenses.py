@@ -8,10 +8,12 @@ the notices that documents carry.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.words import bind, without_white_space
 from starforge.sources.tables import read_parquet
 
 _PERMISSION = (
@@ -84,6 +86,23 @@ KNOWN_LICENSES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 )
 
+# Titles that short licences are given above their text.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "Expat License"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "BSD 0-Clause License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "BSD-2-Clause": (
+        "BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License",
+        'BSD 2-Clause "Simplified" License', "BSD License", "The BSD License",
+    ),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License",
+        'BSD 3-Clause "New" or "Revised" License', "Modified BSD License", "BSD License", "The BSD License",
+    ),
+}
+# Ends the terms of long licences; advice on applying them follows, which many copies leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Spellings that mean the same in a licence, in canonical form.
 EQUIVALENT_SPELLINGS = (
     ("licence", "license"),
@@ -117,9 +136,26 @@ def canonical_digest(lines: Column) -> Column:
     return F.sha2(joined, 256)
 
 
-def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:
+def license_texts() -> Iterator[tuple[str, str]]:
+    """All known texts by SPDX identifier, with and without their titles and closing advice."""
+    for name, text in KNOWN_LICENSES:
+        # Conditions are numbered or have bullets, which the canonical form drops.
+        bulleted = text.replace(" 1. ", " ").replace(" 2. ", " ").replace(" 3. ", " ")
+        for form in {text, bulleted}:
+            yield name, form
+            yield from ((name, f"{title}\n{form}") for title in TITLES.get(name, ()))
+    for file in files(__package__).joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8").strip()
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for form in {text, terms + end, terms}:
+            lines = form.split("\n")
+            title_lines = next(i for i, line in enumerate(lines) if not line.strip())
+            yield from ((name, "\n".join(lines[i:])) for i in range(title_lines + 1))
+
+
+def known_digests(spark: SparkSession) -> DataFrame:
     """A table of (digest, license_id), one row per known text."""
-    table = spark.createDataFrame(list(licenses), "license_id string, text string")
+    table = spark.createDataFrame(list(license_texts()), "license_id string, text string")
     return table.select(canonical_digest(canonical_lines(F.col("text"))).alias("digest"), "license_id").distinct()
 
 
@@ -132,15 +168,13 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     """
     entries = known.agg(F.map_from_entries(F.collect_list(F.struct("digest", "license_id"))).alias("_notices"))
     lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    # Lines of prose are far more common than notices; only lines that speak of a licence are looked up.
-    named = F.filter("lines", lambda line: line.contains("licen") | line.contains("permission"))
 
     def noticed(lines: Column) -> Column:
         found = F.transform(lines, lambda line: F.element_at("_notices", canonical_digest(F.array(line))))
         return F.array_sort(F.array_distinct(F.filter(found, lambda x: x.isNotNull())))
 
     scanned = lines.crossJoin(F.broadcast(entries)).select(
-        "doc_id", canonical_digest(F.col("lines")).alias("digest"), bind(named, noticed).alias("notices")
+        "doc_id", canonical_digest(F.col("lines")).alias("digest"), noticed(F.col("lines")).alias("notices")
     )
     return scanned.join(F.broadcast(known), "digest", "left").select("doc_id", "digest", "license_id", "notices")
 

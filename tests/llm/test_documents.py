@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -218,6 +219,26 @@ def test_licenses(spark):
     assert rows[1].notices == ["Apache-2.0", "MIT"] and rows[3].notices == []
 
 
+def test_whole_license_files(spark):
+    short = {name: text for name, text in licenses.KNOWN_LICENSES if len(text) > 500}
+    holder = "\n\nCopyright (c) 2020, Jane Example\nAll rights reserved.\n\n"
+    bullets = short["BSD-2-Clause"].replace(" 1. ", "\n\n* ").replace(" 2. ", "\n\n* ")
+    folder = Path(licenses.__file__).parent / "license_texts"
+    long = {name: (folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0-only", "MPL-2.0", "CC0-1.0")}
+    apache_terms = long["Apache-2.0"].split("APPENDIX")[0]
+    cases = [
+        ("MIT", "MIT License" + holder + short["MIT"]), ("MIT", "The MIT License (MIT)" + holder + short["MIT"]),
+        ("ISC", "ISC License" + holder + short["ISC"]), ("BSD-2-Clause", "BSD 2-Clause License" + holder + bullets),
+        ("BSD-3-Clause", "BSD 3-Clause License" + holder + short["BSD-3-Clause"]), *long.items(),
+        ("Apache-2.0", apache_terms), ("Apache-2.0", apache_terms[apache_terms.index("TERMS AND") :]),
+        (None, "Some prose.\n" + short["BSD-2-Clause"] + "\nMore prose."),
+    ]
+    frame = documents(spark, [text for _, text in cases])
+    rows = licenses.scan_licenses(frame, licenses.known_digests(spark)).orderBy("doc_id").collect()
+    assert [row.license_id for row in rows] == [name for name, _ in cases]
+    assert rows[-1].notices == ["BSD-2-Clause"]
+
+
 def made_up_language(rng, syllables, count):
     return " ".join("".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(count))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
-from starforge.llm.storage import stored
+from starforge.llm.storage import stored, stored_rows
 from starforge.sources.tables import read_parquet
 
 SHINGLE_WORDS = 3
@@ -127,14 +127,18 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id stays.
 
-    Columns are unchanged. Rows that repeat a kept doc_id are dropped as well. Rows without a
-    doc_id stay, since no group can name them.
+    Columns are unchanged. Only texts decide what is a duplicate: different texts under one
+    doc_id all stay, and rows without a doc_id stay if their group has no other.
     """
-    named = documents.where(F.col("doc_id").isNotNull())
-    groups = near_duplicate_groups(named.select("doc_id", "text"))
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    unnamed = documents.where(F.col("doc_id").isNull())
-    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(unnamed)
+    rows = stored_rows(documents, "documents")
+    # Ordered by doc_id with NULL last; rows of one doc_id by their text, so that reruns agree.
+    key = F.struct(
+        F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"),
+        F.xxhash64("row.text").alias("text"), "row_id",
+    )
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), F.col("row.text").alias("text")))
+    kept = groups.where(F.col("doc_id.row_id") == F.col("component_id.row_id")).select("doc_id.row_id")
+    return rows.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def _signed(mask: int) -> int:

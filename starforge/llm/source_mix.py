@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.llm.storage import stored
+from starforge.llm.storage import stored, stored_rows
 from starforge.llm.words import words_of
 from starforge.sources.tables import read_parquet
 
@@ -55,18 +55,23 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, budge
     )
 
 
-def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET, key: str = "doc_id"
+) -> DataFrame:
     """Return per document (doc_id, size, source_size, target, taken, finish), in queue order.
 
     ``taken`` is how many words the mix takes, counting repeats: a source whose target exceeds
     its size serves its documents again, and the document in service at the cut is taken in
     part. ``finish`` is the virtual finish time of a document's first copy, NULL if the target
-    is 0. NULL texts have size 0. The order depends on doc_id only, so reruns agree.
+    is 0. NULL texts have size 0. The order depends on doc_id and text only, so reruns agree.
+    ``key`` names the column that the result has in place of doc_id.
     """
-    order = F.xxhash64("doc_id", F.lit(_SHUFFLE))
+    # With the text, rows that share a doc_id or have none are spread over the slices too.
+    order = F.xxhash64("doc_id", "text", F.lit(_SHUFFLE))
+    size = F.size(words_of(F.col("text"))).cast("long")
     sizes = stored(
-        documents.select("doc_id", "source", F.size(words_of(F.col("text"))).cast("long").alias("size")), "sizes"
-    ).withColumn("order", order).withColumn("slice", F.shiftright("order", 64 - _SLICE_BITS))
+        documents.select(key, "source", size.alias("size"), order.alias("order")), "sizes"
+    ).withColumn("slice", F.shiftright("order", 64 - _SLICE_BITS))
 
     slices = stored(sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "slices")
     sources = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, budget)
@@ -76,11 +81,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, budget
     offsets = offsets.alias("s").join(sources.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         "s.source", "slice", "offset", "source_size", "target"
     )
-    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id")
+    within = Window.partitionBy("source", "slice").orderBy("order", key)
     served = sizes.withColumn("served", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
     queue = served.alias("d").join(
         offsets.alias("o"), F.col("d.source").eqNullSafe(F.col("o.source")) & (F.col("d.slice") == F.col("o.slice"))
-    ).select("doc_id", "size", "source_size", "target", (F.col("served") + F.col("offset")).alias("served"))
+    ).select(key, "size", "source_size", "target", (F.col("served") + F.col("offset")).alias("served"))
 
     taken = sum(
         F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - copy * F.col("source_size")
@@ -89,8 +94,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, budget
     )
     finish = F.when(F.col("target") > 0, F.col("served") / F.col("target"))
     return queue.select(
-        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish")
-    ).orderBy("finish", "doc_id")
+        key, "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish")
+    ).orderBy("finish", key)
 
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,20 +106,19 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix: repeated, whole, cut or left out as the mix takes them.
 
-    Columns are unchanged; ``n_chars`` follows the text. doc_ids must be unique;
-    rows without one are left out.
+    Columns are unchanged; ``n_chars`` follows the text. Rows may share a doc_id or have none.
     """
-    plan = mix_sources(documents).where("taken > 0").select("doc_id", "size", "taken")
+    rows = stored_rows(documents, "documents")
+    fields = (F.col("row")[name].alias(name) for name in ("doc_id", "source", "text"))
+    plan = mix_sources(rows.select("row_id", *fields), key="row_id").where("taken > 0").select("row_id", "size", "taken")
     whole = F.array_repeat(F.col("size"), F.floor(F.col("taken") / F.col("size")).cast("int"))
     rest = F.col("taken") % F.col("size")
     copies = F.concat(whole, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
     # A text's first words with the white space before them.
     words = F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     start = F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), "")
-    # Kept whole as one column, a row can have columns of any name.
     mixed = (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(plan, "doc_id")
+        rows.join(plan, "row_id")
         .withColumn("n_words", F.explode(copies))
         .withColumn("text", F.when(F.col("n_words") == F.col("size"), F.col("row.text")).otherwise(start))
     )

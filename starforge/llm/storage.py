@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starforge import config
 
@@ -15,3 +16,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     folder = config.run_folder(frame.sparkSession, name)
     frame.write.option("compression", "zstd").parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def stored_rows(frame: DataFrame, name: str) -> DataFrame:
+    """Store a table as (row_id, row), so that each row can be told from all others.
+
+    Kept whole as one column, a row can have columns of any name.
+    """
+    return stored(frame.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), name)

@@ -123,7 +123,18 @@ def test_one_document_per_group_stays(spark):
     frame = frame.union(frame.where("doc_id = 9")).union(frame.where("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long")))
     kept = simhash.keep_one_per_group(frame)
     assert kept.columns == frame.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 5, 7, 9]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [5, 7, 9]
+
+
+@pytest.mark.parametrize("doc_id", [None, 3])
+def test_rows_without_an_id_of_their_own_are_kept_and_mixed(spark, doc_id):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(12)]
+    frame = documents(spark, texts, sources=["a"]).withColumn("doc_id", F.lit(doc_id).cast("long"))
+    kept = simhash.keep_one_per_group(frame.union(frame))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    mixed = [r.text for r in source_mix.mixed_documents(frame).collect()]
+    # Half of the words are taken a second time.
+    assert set(texts) <= set(mixed) and sum(len(words_of(text)) for text in mixed) == 12 * 30 * 3 // 2
 
 
 def test_components_of_chains_and_stars(spark):

@@ -10,7 +10,7 @@ from starforge.sources.tables import read_parquet
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language; texts without any language go."""
+    """Set each document's language; texts without a letter go."""
     return language_mixture.keep_identified(docs)
 
 

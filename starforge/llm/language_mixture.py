@@ -112,10 +112,13 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents that have a language, with ``lang`` set to the main one; other columns stay.
 
-    Texts that are NULL or have no letter go.
+    Texts that are NULL or have no letter go. If no language can be learned, ``lang`` stays as it is.
     """
     spark = documents.sparkSession
-    mixture = language_mixture(spark, learn_languages(documents))
+    model = learn_languages(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    mixture = language_mixture(spark, model)
     language = F.col("found.lang_pred").alias("lang")
     columns = [language if name == "lang" else F.col("row")[name].alias(name) for name in documents.columns]
     return (

@@ -272,6 +272,16 @@ def test_language_mixture(spark):
     assert language_mixture.keep_identified(frame.limit(0)).count() == 0
 
 
+def test_documents_stay_if_no_language_can_be_learned(spark):
+    frame = documents(spark, ["some words", "é", None, "", "12 !?"], languages=[None])
+    assert sorted((r.text, r.lang) for r in language_mixture.keep_identified(frame).collect()) == [
+        ("some words", None), ("é", None)
+    ]
+    held = documents(spark, ["des mots"] * 40, languages=["fr"])
+    held = held.where(language_mixture.held_out(held))
+    assert [r.lang for r in language_mixture.keep_identified(held).collect()] == ["fr"] * held.count() != []
+
+
 def test_toxicity(spark):
     rng = np.random.default_rng(6)
     prose = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]

@@ -48,13 +48,33 @@ _BRACKETED = re.compile(
     r"(?<!\s)\s*[\[({<]\s*(?:(at|@|arroba|arobase)|dot|\.|punkt|punto|point)\s*[\])}>]\s*", re.IGNORECASE
 )
 _DOT = r"(?:\.|(\s)\s*(?:dot|punkt|punto|point)\s+)"
-# " at " between words is an address sign only before a host name with a common ending.
+# "at this dot", "at some point" and "at quantum dot" are prose, not the start of a host name.
+_PROSE = (
+    r"(?:an?|the|that|this|these|those|each|every|one|some|any|no|which|what|another|my|your|his|her|its|our|their"
+    r"|polka|quantum)\s+(?:dot|point)\s"
+)
+# English words of two letters, which follow "point" in prose.
+_SHORT_WORDS = "am|an|as|at|be|by|do|go|he|if|in|is|it|me|my|no|of|on|or|so|to|up|us|we"
+
+
+def _host(dot: str, ending: str) -> str:
+    """A host name with at least one spelled dot, before its ending."""
+    return rf"[\w-]++(?:\.[\w-]++|\s+{dot}\s+[\w-]++)*?(\s)\s*{dot}\s+{ending}\b"
+
+
+# " at " between words is an address sign before a host name with a spelled dot, whatever its
+# ending, or with a common ending. English prose has "at ... point", which needs a short ending.
 _SPOKEN_AT = re.compile(
-    rf"(?<=\w)\s+(?:at|arroba|arobase)\s+(?=[\w-]+(?:{_DOT}[\w-]+)*?{_DOT}(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\b)",
+    r"(?<=\w)\s+(?:"
+    rf"at\s+(?!{_PROSE})(?={_host('(?:dot|punkt|punto)', r'[^\W\d_]{2,}')}|{_host('point', rf'(?!(?:{_SHORT_WORDS})\b)[a-z]{{2}}')})"
+    rf"|(?:arroba|arobase)\s+(?={_host('(?:dot|punkt|punto|point)', r'[^\W\d_]{2,}')})"
+    rf"|(?:at|arroba|arobase)\s+(?=[\w-]+(?:{_DOT}[\w-]+)*?{_DOT}(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)\b)"
+    r")",
     re.IGNORECASE,
 )
 _ACCOUNT = re.compile(r"[\w+-]*[0-9._][\w.+-]*")
 _SPOKEN_DOT = re.compile(r"(?<!\s)\s+(?:dot|punkt|punto|point)\s+", re.IGNORECASE)
+_DOT_BETWEEN_NUMBERS = re.compile(r"[0-9]\s+(?:dot|punkt|punto|point)\s+[0-9]", re.IGNORECASE)
 _DOMAIN_SO_FAR = re.compile(r"@[\w.-]+(?:\s+(?:dot|punkt|punto|point)\s+[\w-]+)*", re.IGNORECASE)
 _REST_OF_LOCAL_PART = re.compile(r"[\w.-]+(?:\s+(?:dot|punkt|punto|point)\s+[\w-]+)*@", re.IGNORECASE)
 
@@ -252,17 +272,19 @@ def _spoken_at_signs(text: str) -> Iterator[_Edit]:
     """The word "at" before a spelled host name, or between an account name and a plain host name."""
     for match in _SPOKEN_AT.finditer(text):
         account = text[max(0, match.start() - 64) : match.start()].rsplit(maxsplit=1)[-1]
-        if match[1] or match[2] or _ACCOUNT.fullmatch(account):
+        if match.lastindex or _ACCOUNT.fullmatch(account):
             yield _Edit(*match.span(), "@")
 
 
 def _spoken_dots(text: str) -> Iterator[_Edit]:
-    """Spelled dots, within an address only."""
-    if "@" not in text:
+    """Spelled dots, within an address or between numbers only."""
+    if "@" not in text and not _DOT_BETWEEN_NUMBERS.search(text):
         return
     for match in _SPOKEN_DOT.finditer(text):
         at = text.rfind("@", 0, match.start())
-        if at >= 0 and _DOMAIN_SO_FAR.fullmatch(text, at, match.start()):
+        if _DOT_BETWEEN_NUMBERS.match(text, match.start() - 1):
+            yield _Edit(*match.span(), ".")
+        elif at >= 0 and _DOMAIN_SO_FAR.fullmatch(text, at, match.start()):
             yield _Edit(*match.span(), ".")
         elif _REST_OF_LOCAL_PART.match(text, match.end()):
             yield _Edit(*match.span(), ".")

@@ -43,6 +43,13 @@ def test_plain_identifiers_match_the_patterns():
     ("ja​ne@exam​ple.com", "email"),
     ("jane.55 at mail.example.com", "email"),
     ("jane arobase exemple point fr", "email"),
+    ("jane at example dot ch", "email"),
+    ("jane at mail dot example dot nl", "email"),
+    ("jane at mail.example dot museum", "email"),
+    ("jane at exemple point ch", "email"),
+    ("jane arroba ejemplo punto mx", "email"),
+    ("192 dot 168 dot 1 dot 7", "ip"),
+    ("192 punkt 168.1 Punkt 7", "ip"),
     ("+１ (５５５) １２３-４５６７", "phone"),
     ("plus one five five five one two three four five six seven", "phone"),
     ("five five five zero one two three four five six", "phone"),
@@ -61,6 +68,7 @@ def test_disguised_identifiers_are_found_in_place(written, kind):
 @pytest.mark.parametrize("text", [
     "We met at some point in time at noon.", "It was found at example.com today.", "Look at this dot on the map.", "one, two, three, four", None, "",
     "Un point de vue, deux ou trois idées.", "He stood at dot matrix printers.", "1 2 3 4 5 6 7 8 9 10 11 12",
+    "Looking at quantum dot lasers, we stopped at that point we knew.", "He won at match point on Sunday.", "At 3 point 5 percent.",
 ])
 def test_prose_is_left_alone(text):
     assert find_identifiers(text) == []
@@ -68,7 +76,8 @@ def test_prose_is_left_alone(text):
 
 
 def test_long_runs_take_linear_time():
-    for text in ("1" * 200_000, "1." * 100_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "@" * 200_000):
+    for text in ("1" * 200_000, "1." * 100_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "@" * 200_000,
+                 "a at " + "b dot " * 40_000, "1 dot " * 40_000, "a at b" + " " * 20_000, "a at " + "b." * 80_000):
         find_identifiers(text)
 
 

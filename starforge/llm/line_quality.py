@@ -26,10 +26,19 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 MARKS_PER_WORD, FREE_MARKS = 0.7, 3
 # Signs between the entries of a menu, and how many of them make a line one.
 MENU_SIGNS, LEAST_MENU_SIGNS = "|»›•·", 3
-# Phrases of web page furniture. They condemn short lines only; prose may mention them.
+# Phrases of web page furniture in English, French, German and Spanish. They condemn short lines only; prose may mention them.
 BOILERPLATE = (
     "all rights reserved|cookie policy|privacy policy|terms of (use|service)|accept (all )?cookies"
     "|subscribe to our|sign up for|log in|sign in|click here|read more|share (this|on)|enable javascript"
+    "|tous droits réservés|politique (de|relative aux) (confidentialité|cookies)|conditions (générales )?d.utilisation"
+    "|mentions légales|accepter (tous )?les cookies|abonnez-vous|inscrivez-vous|connectez-vous|se connecter"
+    "|cliquez ici|lire la suite|en savoir plus|partager (sur|cet)|activer javascript"
+    "|alle rechte vorbehalten|cookie-richtlinie|datenschutz(erklärung|richtlinie)|nutzungsbedingungen|impressum"
+    "|cookies (akzeptieren|zulassen)|newsletter abonnieren|jetzt (anmelden|registrieren)|einloggen"
+    "|hier klicken|klicken sie hier|weiterlesen|mehr (lesen|erfahren)|teilen auf|javascript aktivieren"
+    "|todos los derechos reservados|política de (cookies|privacidad)|(términos|condiciones) de (uso|servicio)"
+    "|aviso legal|aceptar (todas )?(las )?cookies|suscríb(ete|ase) a|regístrate|regístrese|iniciar? sesión"
+    "|ha(z|ga) clic aquí|leer más|seguir leyendo|compartir en|activar javascript"
 )
 BOILERPLATE_WORDS = 20
 

@@ -61,6 +61,17 @@ def test_line_quality_verdicts(spark):
     assert rows[0].clean_text == rows[3].clean_text == prose
 
 
+@pytest.mark.parametrize("footer", [
+    "Tous droits réservés. Politique de confidentialité", "Alle Rechte vorbehalten. Datenschutzerklärung",
+    "Todos los derechos reservados.", "CONDITIONS D’UTILISATION", "Hier klicken", "Suscríbete a nuestro boletín",
+])
+def test_footers_in_other_languages_are_removed(spark, footer):
+    prose = "\n".join(f"Le chat{i} voit{i} un chien{i}, puis rentre{i} encore{i}." for i in range(12))
+    mostly = "\n".join(f"{footer} {i} {i * i}" for i in range(60))
+    rows = line_quality.quality_rules(documents(spark, [f"{prose}\n{footer}", mostly])).orderBy("doc_id").collect()
+    assert [(row.kept, row.clean_text) for row in rows] == [(True, prose), (False, "")]
+
+
 def test_packing_round_trip(spark):
     texts = odd_texts(count=40) + [
         "  two spaces \n\n and  more ", "x   y", " 's it's", "a  b 　c", "tail ", "<|endoftext|>", "日本 語 é à b",

@@ -7,7 +7,7 @@ sequences. Only the last sequence can be short.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -25,7 +25,7 @@ from starforge.sources.tables import read_parquet
 SEQUENCE_TOKENS = 2048
 # The token that ends every document.
 END_TOKEN = 1
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 # How this vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,39 +35,24 @@ _BLOCK_BYTES = 8 << 20
 
 
 class Tokens:
-    """Token ids of many texts at once. Every distinct word of a block is tokenised only once."""
+    """Token ids of many texts at once. Every distinct word of a block is tokenised only once.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+    Texts that spell out one of the ``special`` tokens have its id there.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None):
+        special = special or {}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        lengths = {**{i: len(token) for token, i in ranks.items()}, **{i: len(text.encode()) for text, i in special.items()}}
+        self.token_bytes = np.zeros(max(lengths) + 1, np.int64)
+        self.token_bytes[list(lengths)] = list(lengths.values())
 
     def of_block(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of texts in one row, and where those of each text end; no end tokens."""
-        starts, chunks = self._chunks(offsets, data)
-        ids, bounds = self._encode(chunks.dictionary)
-        chosen = chunks.indices.to_numpy()
-        first, count = bounds[:-1][chosen], np.diff(bounds)[chosen]
-        ends = np.cumsum(count)
-        total = int(ends[-1]) if len(ends) else 0
-        stream = ids[np.repeat((first - ends + count).astype(np.int32), count) + np.arange(total, dtype=np.int32)]
-        return stream, np.concatenate([[0], ends])[np.searchsorted(starts, offsets[1:])].astype(np.int64)
-
-    def _chunks(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
-        """Cut texts before single spaces, where the tokens of both sides don't depend on each other.
-
-        Returns where the chunks start, with the end, and the chunks.
-        """
-        cuts = np.flatnonzero(data == 0x20)
-        cuts = cuts[(cuts > 2) & (cuts < len(data) - 1)]
-        joins = (data[cuts - 1] > 0x20) & (data[cuts + 1] > 0x20)
-        joins &= ~np.isin(data[cuts - 2], _MAYBE_SPACE_2) & ~np.isin(data[cuts - 3], _MAYBE_SPACE_3)
-        joins &= ~np.isin(data[cuts + 1], _MAYBE_SPACE_2 + _MAYBE_SPACE_3)
-        starts = np.union1d(cuts[joins], offsets)
-        buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-        return starts, pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-
-    def _encode(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        starts, chunks = text_chunks(offsets, data)
+        return spread_ids(*self.of_chunks(chunks.dictionary), starts, chunks, offsets)
+
+    def of_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct chunks, and where those of each begin."""
         offsets = np.frombuffer(chunks.buffers()[1], np.int64)[: len(chunks) + 1]
         joined = chunks.buffers()[2].to_pybytes()[: offsets[-1]] if len(chunks) else b""
@@ -91,12 +76,47 @@ class Tokens:
         return np.concatenate([*parts, np.empty(0, np.uint32)]), np.concatenate([[0], np.cumsum(counts)])
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text.decode()), np.uint32)
+        return np.array(self.encoding.encode(text.decode(), allowed_special="all"), np.uint32)
 
 
-def read_vocabulary(path: str) -> dict[bytes, int]:
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+def text_chunks(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Cut texts before single spaces, where the tokens of both sides don't depend on each other.
+
+    Returns where the chunks start, with the end, and the chunks.
+    """
+    cuts = np.flatnonzero(data == 0x20)
+    cuts = cuts[(cuts > 2) & (cuts < len(data) - 1)]
+    joins = (data[cuts - 1] > 0x20) & (data[cuts + 1] > 0x20)
+    joins &= ~np.isin(data[cuts - 2], _MAYBE_SPACE_2) & ~np.isin(data[cuts - 3], _MAYBE_SPACE_3)
+    joins &= ~np.isin(data[cuts + 1], _MAYBE_SPACE_2 + _MAYBE_SPACE_3)
+    starts = np.union1d(cuts[joins], offsets)
+    buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return starts, pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+
+
+def spread_ids(
+    ids: np.ndarray, bounds: np.ndarray, starts: np.ndarray, chunks: pa.DictionaryArray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids of distinct chunks those of all texts in one row, and where those of each text end."""
+    chosen = chunks.indices.to_numpy()
+    first, count = bounds[:-1][chosen], np.diff(bounds)[chosen]
+    ends = np.cumsum(count)
+    total = int(ends[-1]) if len(ends) else 0
+    stream = ids[np.repeat((first - ends + count).astype(np.int32), count) + np.arange(total, dtype=np.int32)]
+    return stream, np.concatenate([[0], ends])[np.searchsorted(starts, offsets[1:])].astype(np.int64)
+
+
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The byte sequences of a JSON vocabulary with their ids, and its special tokens."""
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    special = {token["content"]: token["id"] for token in vocabulary["added_tokens"]}
+    # Visible bytes stand for themselves; the others follow from code point 256 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    entries = vocabulary["model"]["vocab"].items()
+    return {bytes(map(byte_of.get, text)): i for text, i in entries if text not in special}, special
 
 
 def token_table(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -105,9 +125,9 @@ def token_table(documents: DataFrame, vocabulary: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit numbers and end with END_TOKEN; ``start`` counts
     the tokens before the document in its part. ``vocabulary`` is read on the driver only.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    tokens = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     schema = "part int, start long, doc_id long, n_tokens long, ids binary"
-    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokenise(ranks), schema)
+    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokenise(tokens), schema)
     return stored(rows, "tokens")
 
 
@@ -161,9 +181,9 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _tokenise(ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenise(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(ranks.value)
+        tokens = Tokens(*vocabulary.value)
         part, done = TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, offsets, data in text_blocks(batch["text"], _BLOCK_BYTES):

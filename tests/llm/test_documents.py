@@ -74,12 +74,13 @@ def test_footers_in_other_languages_are_removed(spark, footer):
 
 def test_packing_round_trip(spark):
     texts = odd_texts(count=40) + [
-        "  two spaces \n\n and  more ", "x   y", " 's it's", "a  b 　c", "tail ", "<|endoftext|>", "日本 語 é à b",
+        "  two spaces \n\n and  more ", "x   y", " 's it's", "a  b 　c", "tail ", "日本 語 é à b",
+        "<|endoftext|>", "<|endoftext|> first", "in <|endoftext|> the  <|endoftext|>  middle", "last<|endoftext|>",
+        "a <|endoftext|><|endoftext|> b", "<|endoftext| > <|endof text|>",
         "long " * 5000,
     ]
     pieces = packing.pack_documents(documents(spark, texts), packing.default_vocabulary()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
         assert [p.start for p in own] == [sum(q.length for q in own[:i]) for i in range(len(own))]

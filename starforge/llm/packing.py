@@ -89,7 +89,9 @@ def text_chunks(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.D
     joins = (data[cuts - 1] > 0x20) & (data[cuts + 1] > 0x20)
     joins &= ~np.isin(data[cuts - 2], _MAYBE_SPACE_2) & ~np.isin(data[cuts - 3], _MAYBE_SPACE_3)
     joins &= ~np.isin(data[cuts + 1], _MAYBE_SPACE_2 + _MAYBE_SPACE_3)
-    starts = np.union1d(cuts[joins], offsets)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[cuts[joins]] = begins[offsets] = True
+    starts = np.flatnonzero(begins)
     buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
     return starts, pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
 

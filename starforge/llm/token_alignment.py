@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,22 +37,25 @@ class Pieces:
 
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        count = self.processor.get_piece_size()
-        self.bytes = [self._bytes(i) for i in range(count)]
-        self.token_bytes = np.array(list(map(len, self.bytes)))
+        self.token_bytes = np.array(list(map(self._length, range(self.processor.get_piece_size()))))
 
-    def _bytes(self, i: int) -> bytes:
-        piece = self.processor.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace(_SPACE_MARK, " ").encode()
+    def _length(self, i: int) -> int:
+        """Bytes that a piece stands for. The unknown piece gets more than any text has, as it spells nothing."""
+        if self.processor.is_unknown(i):
+            return 1 << 40
+        return 1 if self.processor.is_byte(i) else len(self.processor.id_to_piece(i).replace(_SPACE_MARK, " ").encode())
 
     def of_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids, where those of each chunk begin, and which chunks the pieces spell exactly."""
-        texts = [chunk.decode() for chunk in chunks.to_pylist()]
+        """The ids, where those of each chunk begin, and which chunks the pieces spell exactly.
+
+        Only a space mark in a text is spelled as something else, a space, which is shorter.
+        """
         # The model puts a space before every text.
-        found = self.processor.encode([text[1:] for text in texts], num_threads=1)
-        exact = [b"".join(map(self.bytes.__getitem__, ids)) == text.encode() for ids, text in zip(found, texts)]
+        found = self.processor.encode([chunk[1:] for chunk in chunks.to_pylist()], num_threads=1)
         bounds = np.concatenate([[0], np.cumsum(list(map(len, found)), dtype=np.int64)])
-        return np.fromiter((i for ids in found for i in ids), np.uint32, bounds[-1]), bounds, np.array(exact, bool)
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, bounds[-1])
+        spelled = np.concatenate([[0], np.cumsum(self.token_bytes[ids])])[bounds]
+        return ids, bounds, np.diff(spelled) == pc.binary_length(chunks).to_numpy()
 
 
 def token_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,14 +202,19 @@ def _group_digests(a_ids, b_ids, a_counts, b_counts) -> Iterator[str]:
     on_a = np.repeat(np.arange(len(counts)) % 2 == 0, counts)
     ids[on_a], ids[~on_a] = a_ids[0], b_ids[0]
     # Each token is written with the sign that follows it, in eight bytes at most.
-    signs = np.full(len(ids), ord(","), np.uint8)
+    signs = np.full(len(ids), ord(","), np.uint64)
     signs[before[1::2] - 1], signs[before[2::2] - 1] = ord("|"), ord(";")
-    powers = 10 ** np.arange(6, -1, -1)
-    digits = np.zeros((len(ids), 8), np.uint8)
-    digits[:, :7] = np.where(ids[:, None] >= np.where(powers > 1, powers, 0), ids[:, None] // powers % 10 + ord("0"), 0)
-    digits[:, 7] = signs
-    written = digits.ravel()[digits.ravel() != 0].tobytes()
-    lengths = np.concatenate([[0], np.cumsum((digits != 0).sum(axis=1))])
+    digits, widths = _written_ids(1 << int(ids.max(initial=0)).bit_length())
+    written = (digits[ids] | signs << (widths[ids] * np.uint64(8))).astype("<u8", copy=False).view(np.uint8)
+    written = written[written != 0].tobytes()
+    lengths = np.concatenate([[0], np.cumsum(widths[ids].astype(np.int64) + 1)])
     bounds = lengths[before[a_counts[1] * 2]].tolist()
     for low, high in zip(bounds, bounds[1:]):
         yield hashlib.sha256(written[low : high - 1]).hexdigest() if high > low else ""
+
+
+@lru_cache(maxsize=4)
+def _written_ids(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decimal digits of the numbers below ``count``, the first in the lowest byte, and how many there are."""
+    texts = [str(i).encode() for i in range(count)]
+    return np.array([int.from_bytes(text, "little") for text in texts], np.uint64), np.array(list(map(len, texts)), np.uint64)

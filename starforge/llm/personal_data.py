@@ -75,8 +75,8 @@ _SPOKEN_AT = re.compile(
 _ACCOUNT = re.compile(r"[\w+-]*[0-9._][\w.+-]*")
 _SPOKEN_DOT = re.compile(r"(?<!\s)\s+(?:dot|punkt|punto|point)\s+", re.IGNORECASE)
 _DOT_BETWEEN_NUMBERS = re.compile(r"[0-9]\s+(?:dot|punkt|punto|point)\s+[0-9]", re.IGNORECASE)
-_DOMAIN_SO_FAR = re.compile(r"@[\w.-]+(?:\s+(?:dot|punkt|punto|point)\s+[\w-]+)*", re.IGNORECASE)
-_REST_OF_LOCAL_PART = re.compile(r"[\w.-]+(?:\s+(?:dot|punkt|punto|point)\s+[\w-]+)*@", re.IGNORECASE)
+_NAME_PART = re.compile(r"[\w-]++")
+_NAME_PARTS = re.compile(r"[\w.-]++")
 
 # Digits from 0 to 9 in English, German, French and Spanish.
 _DIGIT_WORDS = {
@@ -280,14 +280,38 @@ def _spoken_dots(text: str) -> Iterator[_Edit]:
     """Spelled dots, within an address or between numbers only."""
     if "@" not in text and not _DOT_BETWEEN_NUMBERS.search(text):
         return
-    for match in _SPOKEN_DOT.finditer(text):
-        at = text.rfind("@", 0, match.start())
-        if _DOT_BETWEEN_NUMBERS.match(text, match.start() - 1):
-            yield _Edit(*match.span(), ".")
-        elif at >= 0 and _DOMAIN_SO_FAR.fullmatch(text, at, match.start()):
-            yield _Edit(*match.span(), ".")
-        elif _REST_OF_LOCAL_PART.match(text, match.end()):
-            yield _Edit(*match.span(), ".")
+    dots = [match.span() for match in _SPOKEN_DOT.finditer(text)]
+    in_address = [a or b for a, b in zip(_dots_after_at(text, dots), _dots_before_at(text, dots))]
+    for (start, end), inside in zip(dots, in_address):
+        if inside or _DOT_BETWEEN_NUMBERS.match(text, start - 1):
+            yield _Edit(start, end, ".")
+
+
+def _dots_after_at(text: str, dots: list[tuple[int, int]]) -> list[bool]:
+    """Which dots follow an address sign with only parts of a name and other such dots between."""
+    found, done = [], 0
+    for start, end in dots:
+        sign = text.rfind("@", done, start)
+        if sign >= 0:
+            name = _NAME_PARTS.match(text, sign + 1, start)
+            found.append(name is not None and name.end() == start)
+        else:
+            name = _NAME_PART.match(text, done, start)
+            found.append(bool(found) and found[-1] and name is not None and name.end() == start)
+        done = end
+    return found
+
+
+def _dots_before_at(text: str, dots: list[tuple[int, int]]) -> list[bool]:
+    """Which dots come before an address sign with only parts of a name and other such dots between."""
+    found, after, plain = [], len(text), False
+    for start, end in reversed(dots):
+        # The part right after a dot may have plain dots too, those after further spelled dots not.
+        ends = [name.end() if (name := part.match(text, end, after)) else -1 for part in (_NAME_PARTS, _NAME_PART)]
+        reached = [stop > 0 and (text[stop : stop + 1] == "@" or (stop == after and plain)) for stop in ends]
+        found.append(reached[0])
+        after, plain = start, reached[1]
+    return found[::-1]
 
 
 def _spelled_digits(text: str) -> Iterator[_Edit]:

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 
@@ -81,6 +82,21 @@ def test_long_runs_take_linear_time():
         find_identifiers(text)
 
 
+@pytest.mark.parametrize("shape", [
+    lambda n: "a@b.c" + " b dot" * n, lambda n: " b dot" * n + " x@y.z", lambda n: "@" + " b dot b" * n,
+    lambda n: "1 dot 2 " * n + "@", lambda n: "a at b dot " * n,
+])
+def test_spelled_dots_take_linear_time(shape):
+    def seconds(text):
+        start = time.process_time()
+        find_identifiers(text)
+        return time.process_time() - start
+
+    # Sixteen times the text may take at most about thirty times as long; a search per dot takes 256 times.
+    short = min(seconds(shape(5_000)) for _ in range(3))
+    assert seconds(shape(80_000)) < 30 * short + 1
+
+
 def test_columns(spark):
     frame = documents(spark, ["to jane@example.com or jane (at) example.com", None, ""])
     rows = frame.select("doc_id", identifier_spans(frame["text"]).alias("s")).orderBy("doc_id").collect()

@@ -2,8 +2,7 @@
 
 ``run_warehouse`` writes all six tables and the quality reports. Facts grow by
 deliveries: each is stored under an identity of its own, so a further delivery
-keeps every row stored before, and the same delivery sent again replaces only
-itself. Dimensions are overwritten, and the date dimension only receives dates
+keeps every row stored before, and the same delivery sent again adds nothing. Dimensions are overwritten, and the date dimension only receives dates
 it does not hold yet. A rerun after a stop at any point therefore leaves the same
 stored tables as one uninterrupted run. Files of an unfinished write lie in
 folders that readers skip.
@@ -36,7 +35,9 @@ from starforge.schemas import (
     TEMPERATURES_PARTITIONS,
 )
 from starforge.sources.files import (
+    create_marker,
     newest_complete,
+    path_exists,
     read_csv,
     read_partitioned,
     write_append,
@@ -51,6 +52,9 @@ DELIVERY = "delivery"
 # Folder inside a fact that holds its compactions; plain readers of the fact skip it.
 COMPACTED = "_compacted"
 
+# Folder inside a fact with an empty file for each delivery that is stored in full.
+FINISHED = "_deliveries"
+
 TABLE_ORDER = ["immigrations", "temperatures", "cities", "population", "airports", "dateevents"]
 
 
@@ -113,24 +117,34 @@ def delivery_id(records: DataFrame) -> str:
 
 
 def store_delivery(df: DataFrame, path: str, by: list[str], delivery: str) -> int:
-    """Add a delivery to a stored fact; returns the rows written.
+    """Add a delivery to a stored fact; returns the rows written, none if it is there already.
 
     The delivery's identity is the last partition level, which readers drop. Rows of other
-    deliveries stay, also in partitions that this one fills. Storing the same delivery again,
-    for example after a stop, replaces its own rows.
+    deliveries stay, also in partitions that this one fills. A delivery that is stored in full leaves
+    a marker, by which it is known when it comes again, also after a compaction. One without a
+    marker, for example after a stop, replaces what it had written.
     """
-    path = fact_path(df.sparkSession, path)
-    return write_partitioned(df.withColumn(DELIVERY, F.lit(delivery)), path, [*by, DELIVERY], mode="replace")
+    spark, marker = df.sparkSession, f"{path}/{FINISHED}/{delivery}"
+    if path_exists(spark, marker):
+        return 0
+    mode = "replace" if path_exists(spark, path) else "append"
+    rows = df.withColumn(DELIVERY, F.lit(delivery))
+    written = write_partitioned(rows, fact_path(spark, path), [*by, DELIVERY], mode=mode)
+    create_marker(spark, marker)
+    return written
+
 
+def load_warehouse(spark: SparkSession, root: str, out: str, delivery: str | None = None) -> dict[str, int]:
+    """Load one delivery of raw inputs under ``root`` into all six tables; rows written per table.
 
-def load_warehouse(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Load one delivery of raw inputs under ``root`` into all six tables; rows written per table."""
+    ``delivery`` names it. Without a name, its rows are read once more to tell it by its content.
+    """
     w = Warehouse(spark, root)
     written = {
         "immigrations": store_delivery(w.arrivals(), table_path(out, "immigrations"), IMMIGRATIONS_PARTITIONS,
-                                       delivery_id(w.raw.arrival_records)),
+                                       delivery or delivery_id(w.raw.arrival_records)),
         "temperatures": store_delivery(w.temperatures(), table_path(out, "temperatures"), TEMPERATURES_PARTITIONS,
-                                       delivery_id(w.raw.city_temperature)),
+                                       delivery or delivery_id(w.raw.city_temperature)),
         "cities": write_overwrite(w.cities(), table_path(out, "cities")),
         "population": write_overwrite(w.population(), table_path(out, "population")),
         "airports": write_overwrite(w.airports(), table_path(out, "airports")),
@@ -146,10 +160,14 @@ def rows_frame(spark: SparkSession, counts: dict[str, int], col: str) -> DataFra
     return spark.createDataFrame([(t, int(counts[t])) for t in TABLE_ORDER], f"table_name STRING, {col} BIGINT")
 
 
-def run_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build and store the star schema, run the quality checks; one row per table with rows written."""
-    out = out or run_folder(spark, "warehouse")
-    return rows_frame(spark, load_warehouse(spark, root, out), "rows_written")
+def run_warehouse(spark: SparkSession, root: str, out: str | None = None, delivery: str | None = None) -> DataFrame:
+    """Build and store the star schema, run the quality checks; one row per table with rows written.
+
+    Without ``out`` it goes to a new folder, where no earlier delivery can be mistaken for this one.
+    """
+    if out is None:
+        out, delivery = run_folder(spark, "warehouse"), delivery or "first"
+    return rows_frame(spark, load_warehouse(spark, root, out, delivery), "rows_written")
 
 
 def stored_row_counts(spark: SparkSession, out: str) -> DataFrame:

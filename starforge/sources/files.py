@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +136,25 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
     return spark.sql(query, **tables)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at ``path``, in whatever storage it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(place)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in the folder at ``path``; none if it doesn't exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*")
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().getName() for status in found or []]
+
+
 def newest_complete(spark: SparkSession, path: str) -> str | None:
     """The last of the numbered tables under ``path`` whose write has succeeded, if any.
 
@@ -145,14 +163,3 @@ def newest_complete(spark: SparkSession, path: str) -> str | None:
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
     return max((status.getPath().getParent().toString() for status in found or []), default=None)
-
-
-def parquet_table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table (a folder with only ``_``-prefixed entries does not)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise

@@ -150,16 +150,6 @@ def test_sinks_and_sql(spark, tmp_path):
     assert out.first().total == 3
 
 
-def test_table_existence_probe(spark, tmp_path):
-    from starforge.sources.files import parquet_table_exists
-
-    (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
-    spark.range(3).write.parquet(str(tmp_path / "real"))
-    assert not parquet_table_exists(spark, str(tmp_path / "missing"))
-    assert not parquet_table_exists(spark, str(tmp_path / "unfinished"))
-    assert parquet_table_exists(spark, str(tmp_path / "real"))
-
-
 def test_code_lists_from_stored_lines(spark, tmp_path):
     from starforge.schemas import LABEL_LINES
     from starforge.sources.labels import read_code_lists

@@ -148,11 +148,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(place)
 
 
+def folders_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of all files and folders that match a pattern; none if there are none."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or []]
+
+
 def file_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the files and folders in the folder at ``path``; none if it doesn't exist."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*")
-    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
-    return [status.getPath().getName() for status in found or []]
+    return [found.rsplit("/", 1)[1] for found in folders_like(spark, f"{path}/*")]
 
 
 def newest_complete(spark: SparkSession, path: str) -> str | None:
@@ -160,6 +165,4 @@ def newest_complete(spark: SparkSession, path: str) -> str | None:
 
     Readers that go through it never see a part of a table, also after a stop during a write.
     """
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    return max((status.getPath().getParent().toString() for status in found or []), default=None)
+    return max((done.rsplit("/", 1)[0] for done in folders_like(spark, f"{path}/*/_SUCCESS")), default=None)

@@ -30,6 +30,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 # More than any token id, so that two ids fit in one number.
 _IDS = 1 << 31
+# Bytes of text and of token ids that a task works on at once.
+_PART_BYTES = 1 << 20
 
 
 class Pieces:
@@ -86,7 +88,7 @@ def align_tokens(documents: DataFrame, vocabulary: str, model: str) -> DataFrame
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, pieces = packing.Tokens(shared.value[0]), Pieces(shared.value[1])
         nothing, space = (pa.scalar(text, pa.large_string()) for text in ("", " "))
-        for batch in batches:
+        for batch in _parts(batches, "text"):
             texts = pc.binary_join_element_wise(nothing, batch["text"].cast(pa.large_string()), space)
             for row, offsets, data in text_blocks(texts):
                 columns = _aligned_block(tokens, pieces, offsets, data)
@@ -114,7 +116,7 @@ def count_pairs(aligned: DataFrame) -> PairCounts:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, "a_ids"):
             pairs, counts = np.unique(_links(*map(_numbers, batch.columns))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
@@ -133,7 +135,7 @@ def summarise_alignment(aligned: DataFrame) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = counted.value
-        for batch in batches:
+        for batch in _parts(batches, "a_ids"):
             a_ids, b_ids, a_counts, b_counts = (_numbers(batch[name]) for name in ("a_ids", "b_ids", "a_counts", "b_counts"))
             links, bounds = _links(a_ids, b_ids, a_counts, b_counts)
             place = np.searchsorted(pairs, links)
@@ -181,6 +183,18 @@ def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     )
 
 
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts with a bounded size of one column; a larger row is a part of its own."""
+    for batch in batches:
+        reached = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(), dtype=np.int64)
+        row = 0
+        while row < len(batch):
+            limit = (reached[row - 1] if row else 0) + _PART_BYTES
+            end = max(row + 1, int(np.searchsorted(reached, limit, "right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a binary column in one row, and where those of each value begin."""
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)

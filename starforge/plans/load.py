@@ -10,6 +10,10 @@ folders that readers skip.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -134,23 +138,37 @@ def store_delivery(df: DataFrame, path: str, by: list[str], delivery: str) -> in
     return written
 
 
+def run_at_once(spark: SparkSession, jobs: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent jobs side by side, so that a small one doesn't leave the cluster idle.
+
+    They keep the job group of the caller. If one fails, its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+    return {name: job.result() for name, job in running.items()}
+
+
 def load_warehouse(spark: SparkSession, root: str, out: str, delivery: str | None = None) -> dict[str, int]:
     """Load one delivery of raw inputs under ``root`` into all six tables; rows written per table.
 
     ``delivery`` names it. Without a name, its rows are read once more to tell it by its content.
     """
     w = Warehouse(spark, root)
-    written = {
-        "immigrations": store_delivery(w.arrivals(), table_path(out, "immigrations"), IMMIGRATIONS_PARTITIONS,
-                                       delivery or delivery_id(w.raw.arrival_records)),
-        "temperatures": store_delivery(w.temperatures(), table_path(out, "temperatures"), TEMPERATURES_PARTITIONS,
-                                       delivery or delivery_id(w.raw.city_temperature)),
-        "cities": write_overwrite(w.cities(), table_path(out, "cities")),
-        "population": write_overwrite(w.population(), table_path(out, "population")),
-        "airports": write_overwrite(w.airports(), table_path(out, "airports")),
-    }
-    _, written["dateevents"] = append_new_dates(spark, arrival_dates(w.raw.arrival_records),
-                                                table_path(out, "dateevents"))
+    arrivals, temperatures = w.arrivals(), w.temperatures()
+    written = run_at_once(spark, {
+        "immigrations": lambda: store_delivery(
+            arrivals, table_path(out, "immigrations"), IMMIGRATIONS_PARTITIONS, delivery or delivery_id(w.raw.arrival_records)
+        ),
+        "temperatures": lambda: store_delivery(
+            temperatures, table_path(out, "temperatures"), TEMPERATURES_PARTITIONS, delivery or delivery_id(w.raw.city_temperature)
+        ),
+        "cities": lambda: write_overwrite(w.cities(), table_path(out, "cities")),
+        "population": lambda: write_overwrite(w.population(), table_path(out, "population")),
+        "airports": lambda: write_overwrite(w.airports(), table_path(out, "airports")),
+        "dateevents": lambda: append_new_dates(
+            spark, arrival_dates(w.raw.arrival_records), table_path(out, "dateevents")
+        )[1],
+    })
     save_quality_reports(out, read_stored(spark, out, "cities"), read_stored(spark, out, "temperatures"))
     write_csv_report(unlinked_ports_frame(w), table_path(out, "reports/unlinked_ports"))
     return written

@@ -20,12 +20,15 @@ from starforge.plans.warehouse import WAREHOUSE_WITH, Warehouse
 APPROX_ACCURACY = 10_000
 
 
+def stay_days() -> Column:
+    """Whole days from arrival to departure; NULL unless both are dated and in this order."""
+    days = F.datediff("stdDepdate", "stdArrdate")
+    return F.when(days >= 0, days)
+
+
 def stays(arrivals: DataFrame) -> DataFrame:
     """Completed stays with ``stay_days``, the whole days from arrival to departure."""
-    days = F.datediff("stdDepdate", "stdArrdate")
-    return arrivals.where(
-        F.col("stdArrdate").isNotNull() & F.col("stdDepdate").isNotNull() & (days >= 0)
-    ).withColumn("stay_days", days)
+    return arrivals.withColumn("stay_days", stay_days()).where("stay_days IS NOT NULL")
 
 
 def _stay_stats(median: bool = True) -> list[Column]:

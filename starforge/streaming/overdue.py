@@ -53,7 +53,8 @@ def _follow_visitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     state.update((left, sorted(ahead), sorted(reported)))
     if ahead:
         state.setTimeoutTimestamp(max(min(ahead) * _DAY_MS, now + 1))
-    yield pd.DataFrame({"admnum": [key[0]] * len(overdue), "until": sorted(overdue)})
+    if overdue:
+        yield pd.DataFrame({"admnum": [key[0]] * len(overdue), "until": sorted(overdue)})
 
 
 def overdue_visitors(events: DataFrame) -> DataFrame:

@@ -41,10 +41,11 @@ def _follow_visitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     ahead, reported = set(ahead), set(reported)
     if not state.hasTimedOut:
         for events in batches:
-            departures = events["departed"].dropna()
-            if len(departures):
-                left = int(departures.min()) if left is None else min(left, int(departures.min()))
-            ahead.update(int(day) for day in events["until"].dropna().unique())
+            # Most visitors have a row or two, for which plain lists are faster than columns.
+            departed, until = ({int(day) for day in events[name].tolist() if day is not None and day == day}
+                               for name in ("departed", "until"))
+            left = min(departed | ({left} - {None}), default=None)
+            ahead |= until
     now = state.getCurrentWatermarkMs()
     passed = {day for day in ahead if day * _DAY_MS < now}
     overdue = {day for day in passed if left is None or left > day} - reported

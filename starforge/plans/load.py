@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ from starforge.schemas import (
 )
 from starforge.sources.files import (
     create_marker,
-    newest_complete,
+    folders_like,
     path_exists,
     read_csv,
     read_partitioned,
@@ -49,11 +50,12 @@ from starforge.sources.files import (
     write_overwrite,
     write_partitioned,
 )
+from starforge.sources.versions import current_folders, read_folders
 
 # Partition column that holds the identity of the delivery a fact row came with.
 DELIVERY = "delivery"
 
-# Folder inside a fact that holds its compactions; plain readers of the fact skip it.
+# Folder inside a fact with the merged copies of its small files; plain readers of the fact skip it.
 COMPACTED = "_compacted"
 
 # Folder inside a fact with an empty file for each delivery that is stored in full.
@@ -66,9 +68,31 @@ def table_path(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
-def fact_path(spark: SparkSession, path: str) -> str:
-    """Where the rows of the fact at ``path`` lie: its newest complete compaction, or ``path`` itself."""
-    return newest_complete(spark, f"{path}/{COMPACTED}") or path
+def fact_folders(spark: SparkSession, path: str, by: list[str]) -> dict[str, list[str]]:
+    """The folders to read for the fact at ``path``, by the folder that their partition levels start from.
+
+    A compacted fact has a list of folders: merged ones, and those whose rows the merged ones hold.
+    """
+    listed = current_folders(spark, path)
+    if not listed:
+        return {path: [path]}
+    merged = [f"{path}/{folder}" for folder in listed if folder.startswith(f"{COMPACTED}/")]
+    covered = set(listed)
+    single = folders_like(spark, f"{path}{'/*=*' * len(by)}/{DELIVERY}=*")
+    single = [folder for folder in single if folder_name(folder, by) not in covered]
+    return {base: folders for base, folders in ((f"{path}/{COMPACTED}", merged), (path, single)) if folders}
+
+
+def folder_name(folder: str, by: list[str]) -> str:
+    """A delivery's folder without the path of the fact: one level per partition column and the delivery."""
+    return "/".join(folder.split("/")[-len(by) - 1:])
+
+
+def read_fact(spark: SparkSession, path: str, schema: StructType, by: list[str]) -> DataFrame:
+    """Every row of a fact filled by deliveries, from merged files where a compaction made some."""
+    parts = [read_folders(spark, base, schema, folders).select(*schema.fieldNames())
+             for base, folders in fact_folders(spark, path, by).items()]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_stored(spark: SparkSession, out: str, name: str) -> DataFrame:
@@ -76,7 +100,7 @@ def read_stored(spark: SparkSession, out: str, name: str) -> DataFrame:
     schema, parts = STORED_TABLES[name]
     path = table_path(out, name)
     if parts:
-        return read_partitioned(spark, fact_path(spark, path), schema)
+        return read_fact(spark, path, schema, parts)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -133,7 +157,7 @@ def store_delivery(df: DataFrame, path: str, by: list[str], delivery: str) -> in
         return 0
     mode = "replace" if path_exists(spark, path) else "append"
     rows = df.withColumn(DELIVERY, F.lit(delivery))
-    written = write_partitioned(rows, fact_path(spark, path), [*by, DELIVERY], mode=mode)
+    written = write_partitioned(rows, path, [*by, DELIVERY], mode=mode)
     create_marker(spark, marker)
     return written
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 EVENTS = "day DATE, admnum DOUBLE, kind STRING, admitted_until DATE"
 
 _DAY_MS = 86_400_000
-# Days are kept as day numbers: first departure, dates still ahead, dates reported.
-_STATE = "left INT, ahead ARRAY<INT>, reported ARRAY<INT>"
+# Visitors are followed in this many groups, each by one call per batch. A hundred million visitors
+# make groups of about 100,000, a few megabytes each.
+GROUPS = 1024
+# Each field holds pairs of an admission number and a day number: first departures, dates still
+# ahead, dates reported.
+_STATE = "departed BINARY, ahead BINARY, reported BINARY"
+_PAIR = np.dtype([("admnum", "<f8"), ("day", "<i4")])
 
 
 def event_file_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,47 +41,67 @@ def event_file_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def _follow_visitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a visitor's events, then report the dates that the stream has passed."""
-    left, ahead, reported = state.get if state.exists else (None, [], [])
-    ahead, reported = set(ahead), set(reported)
+def _pairs(events: pd.DataFrame, name: str) -> np.ndarray:
+    """Distinct pairs of admission number and day, in order; events without either are left out."""
+    known = events[["admnum", name]].dropna()
+    pairs = np.empty(len(known), _PAIR)
+    pairs["admnum"], pairs["day"] = known["admnum"], known[name]
+    return np.unique(pairs)
+
+
+def _first_days(pairs: np.ndarray) -> np.ndarray:
+    """The earliest day of each admission number."""
+    pairs = np.unique(pairs)
+    return pairs[np.unique(pairs["admnum"], return_index=True)[1]]
+
+
+def _left_in_time(pairs: np.ndarray, departed: np.ndarray) -> np.ndarray:
+    """Whether the visitor of each pair left on its day or before."""
+    if not len(departed):
+        return np.zeros(len(pairs), bool)
+    at = np.minimum(np.searchsorted(departed["admnum"], pairs["admnum"]), len(departed) - 1)
+    return (departed["admnum"][at] == pairs["admnum"]) & (departed["day"][at] <= pairs["day"])
+
+
+def _follow_visitors(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in the events of a group of visitors, then report the dates that the stream has passed."""
+    stored = state.get if state.exists else (b"", b"", b"")
+    departed, ahead, reported = (np.frombuffer(field, _PAIR) for field in stored)
     if not state.hasTimedOut:
         for events in batches:
-            # Most visitors have a row or two, for which plain lists are faster than columns.
-            departed, until = ({int(day) for day in events[name].tolist() if day is not None and day == day}
-                               for name in ("departed", "until"))
-            left = min(departed | ({left} - {None}), default=None)
-            ahead |= until
+            departed = _first_days(np.concatenate([departed, _pairs(events, "departed")]))
+            ahead = np.union1d(ahead, _pairs(events, "until"))
+    # Who left in time is never overdue for that date.
+    ahead = np.setdiff1d(ahead[~_left_in_time(ahead, departed)], reported, assume_unique=True)
     now = state.getCurrentWatermarkMs()
-    passed = {day for day in ahead if day * _DAY_MS < now}
-    overdue = {day for day in passed if left is None or left > day} - reported
-    ahead -= passed
-    reported |= overdue
-    state.update((left, sorted(ahead), sorted(reported)))
-    if ahead:
-        state.setTimeoutTimestamp(max(min(ahead) * _DAY_MS, now + 1))
-    if overdue:
-        yield pd.DataFrame({"admnum": [key[0]] * len(overdue), "until": sorted(overdue)})
+    passed = ahead["day"].astype(np.int64) * _DAY_MS < now
+    overdue, ahead = ahead[passed], ahead[~passed]
+    reported = np.union1d(reported, overdue)
+    state.update((departed.tobytes(), ahead.tobytes(), reported.tobytes()))
+    if len(ahead):
+        state.setTimeoutTimestamp(max(int(ahead["day"].min()) * _DAY_MS, now + 1))
+    if len(overdue):
+        yield pd.DataFrame({"admnum": overdue["admnum"], "until": overdue["day"]})
 
 
 def overdue_visitors(events: DataFrame) -> DataFrame:
     """Each overdue ``(admnum, admitted_until)`` once, however often its events repeat.
 
-    An admission number keeps its first departure and its admitted-until dates in the state store,
-    as a departure counts also if it comes before the arrival. So state grows with the number of
-    visitors, a few dates each, but not with their events. Events without a number are left out.
+    An admission number keeps its first departure and the admitted-until dates that it may miss or has
+    missed in the state store, as a departure counts also if it comes before the arrival. So state grows
+    with the number of visitors, but not with their events. Events without a number are left out.
     """
     # A day is over when an event of a later one has come; until then its events are no late ones.
     timed = events.withColumn("at", F.timestamp_seconds(F.unix_date("day") * 86_400)).withWatermark("at", "1 hour")
     followed = timed.select(
-        "at", "admnum",
+        "at", "admnum", F.pmod(F.xxhash64("admnum"), F.lit(GROUPS)).alias("visitors"),
         F.when(F.col("kind") == "departure", F.unix_date("day")).alias("departed"),
         F.when(F.col("kind") == "arrival", F.unix_date("admitted_until")).alias("until"),
     )
-    found = followed.groupBy("admnum").applyInPandasWithState(
-        _follow_visitor, "admnum DOUBLE, until INT", _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    found = followed.groupBy("visitors").applyInPandasWithState(
+        _follow_visitors, "admnum DOUBLE, until INT", _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    return found.where("admnum IS NOT NULL").select("admnum", F.date_from_unix_date("until").alias("admitted_until"))
+    return found.select("admnum", F.date_from_unix_date("until").alias("admitted_until"))
 
 
 def report_overdue(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

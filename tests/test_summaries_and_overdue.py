@@ -55,3 +55,21 @@ def test_overdue_visitors_are_reported_when_their_day_has_passed(spark, tmp_path
     assert report() == [(1.0, 5), (5.0, 5), (6.0, 2)]
     land((10, None, "clock", None))
     assert report() == [(1.0, 5), (4.0, 9), (5.0, 5), (6.0, 2)]
+
+
+def test_visitors_are_followed_in_groups(spark, tmp_path):
+    day = dt.date(2016, 1, 1)
+    visitors = spark.range(100_000).select(
+        F.lit(day).alias("day"), F.col("id").cast("double").alias("admnum"), F.lit("arrival").alias("kind"),
+        F.date_add(F.lit(day), (F.col("id") % 3).cast("int")).alias("admitted_until"),
+    )
+    clock = spark.createDataFrame([(dt.date(2016, 1, 3), None, "clock", None)], overdue.EVENTS)
+    visitors.union(clock).write.parquet(str(tmp_path / "events"))
+    events = overdue.event_file_stream(spark, str(tmp_path / "events"))
+    query = overdue.report_overdue(events, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    # One entry in the state store for each of 100,000 visitors would take a call of its own each time.
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= overdue.GROUPS
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert got.count() == got.distinct().count() == 66_667
+    assert got.where("admnum % 3 != datediff(admitted_until, DATE'2016-01-01') OR admnum % 3 = 2").count() == 0

@@ -109,6 +109,19 @@ def unmatched_state_names(spark: SparkSession, root: str) -> DataFrame:
 DUPLICATE_CHECK_TABLES = ["arrival_records", "city_temperature", "city_demographics", "airport_codes"]
 
 
+def row_identities(df: DataFrame) -> DataFrame:
+    """Two hashes per row that stand for all its values, so that whole rows needn't be shuffled to compare them.
+
+    Equal rows have equal pairs, with NULL equal to NULL and NaN to NaN. Different rows share a pair of
+    128 bits with a chance below one in a billion billion, even among billions of rows.
+    """
+    # Hashes pass over NULLs, so where they are is hashed as well.
+    missing = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in df.columns))
+    return df.select(
+        F.xxhash64(missing, *df.columns).alias("one"), F.xxhash64(F.lit("other"), *reversed(df.columns), missing).alias("other")
+    )
+
+
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole-row repeats in each raw input table: rows, distinct rows and extra copies."""
     w = Warehouse(spark, root)
@@ -116,7 +129,7 @@ def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
     for name in DUPLICATE_CHECK_TABLES:
         df = w.raw.read(name)
         total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct = row_identities(df).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(total.crossJoin(distinct).select(F.lit(name).alias("table_name"), "rows", "distinct_rows"))
     out = parts[0]
     for p in parts[1:]:

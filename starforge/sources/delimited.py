@@ -21,33 +21,41 @@ _OPTIONS = {
 }
 
 
-def _escape(value: Column) -> Column:
-    text = F.replace(value.cast("string"), F.lit("\\"), F.lit("\\\\"))
-    for character, letter in ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit("\\" + letter))
-    return F.coalesce(text, F.lit(NULL))
+def _escape(field: StructField) -> Column:
+    text = F.col(field.name).cast("string")
+    # Only text can hold characters to escape.
+    if isinstance(field.dataType, StringType):
+        text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+        for character, letter in ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit("\\" + letter))
+    return F.coalesce(text, F.lit(NULL)).alias(field.name)
 
 
-def _unescape(field: Column) -> Column:
+def _unescape(field: StructField) -> Column:
     def plain(part: Column) -> Column:
         for character, letter in ESCAPES.items():
             part = F.replace(part, F.lit("\\" + letter), F.lit(character))
         return part
 
-    # Between doubled backslashes, each backslash starts an escape. The reader gives empty fields as NULL.
-    parts = F.split(F.coalesce(field, F.lit("")), r"\\\\")
-    return F.when(F.coalesce(field != NULL, F.lit(True)), F.array_join(F.transform(parts, plain), "\\"))
+    # The reader gives empty fields as NULL.
+    text = F.coalesce(F.col(field.name), F.lit(""))
+    value = F.when(text != NULL, text)
+    if isinstance(field.dataType, StringType):
+        # Between doubled backslashes, each backslash starts an escape. Few values have any, and splitting is slow.
+        parts = F.split(text, r"\\\\")
+        value = F.when(text == NULL, None).when(
+            F.contains(text, F.lit("\\")), F.array_join(F.transform(parts, plain), "\\")
+        ).otherwise(text)
+    return value.cast(field.dataType).alias(field.name)
 
 
 def write_delimited(table: DataFrame, path: str) -> None:
     """Write a table of flat columns to a new folder, in as many files as it has partitions."""
-    table.select(*(_escape(F.col(name)).alias(name) for name in table.columns)).write.options(**_OPTIONS).csv(path)
+    table.select(*map(_escape, table.schema.fields)).write.options(**_OPTIONS).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read such files under declared types; a header with other names, or a broken line, is an error."""
     text = StructType([StructField(name, StringType()) for name in schema.fieldNames()])
     reader = spark.read.schema(text).options(**_OPTIONS).option("enforceSchema", False).option("mode", "FAILFAST")
-    return reader.csv(path).select(
-        *(_unescape(F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema.fields)
-    )
+    return reader.csv(path).select(*map(_unescape, schema.fields))

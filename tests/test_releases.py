@@ -58,6 +58,15 @@ def test_a_version_is_one_whole_load(spark, tmp_path):
     assert {n: contents(t) for n, t in read_version(spark, out).items()} == built(spark, everything)
 
 
+def test_delimited_numbers_are_read_without_splitting_them(spark, tmp_path, capsys):
+    table = spark.createDataFrame([(1, 0.5), (None, math.nan)], "whole INT, number DOUBLE")
+    write_delimited(table, str(tmp_path / "files"))
+    stored = read_delimited(spark, str(tmp_path / "files"), table.schema)
+    assert contents(stored) == contents(table)
+    stored.explain()
+    assert "split(" not in capsys.readouterr().out
+
+
 def test_delimited_text_keeps_every_value(spark, tmp_path):
     # Made-up values that text formats tend to lose.
     texts = [None, "", " ", " a ", "\\", "\\N", "\\\\N", "\\n", "\n", "\\\n", "\n\\", "\r\n", "\t", "\\t\t\\", '"', '"a"', "a\"b,c;",

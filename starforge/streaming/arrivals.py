@@ -25,10 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.functions.dates import epoch_days_to_date
 from starforge.operators.lookup import CodeLists
 from starforge.plans.checks import late_record_aggregates, late_records
-from starforge.plans.load import store_delivery
+from starforge.plans.load import store_arrivals
 from starforge.plans.quarantine import with_reasons
-from starforge.plans.warehouse import WAREHOUSE_WITH, build_arrivals, date_events, with_arrival_state
-from starforge.schemas import ARRIVAL_RECORDS, IMMIGRATIONS_PARTITIONS
+from starforge.plans.warehouse import WAREHOUSE_WITH, date_events, with_arrival_state
+from starforge.schemas import ARRIVAL_RECORDS
 from starforge.sources.files import newest_complete
 
 # Watermark of the finalised daily counts: how long after a day's latest event
@@ -65,7 +65,7 @@ def ingest_arrivals(stream: DataFrame, codes: CodeLists, out: str, checkpoint: s
     name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        store_delivery(build_arrivals(batch, codes), out, IMMIGRATIONS_PARTITIONS, f"s{name}-{batch_id}")
+        store_arrivals(batch, codes, out, f"s{name}-{batch_id}")
 
     return _start(stream, checkpoint, available_now).foreachBatch(store).start()
 

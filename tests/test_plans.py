@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from starforge.config import run_folder
 from starforge.plans import arrival_reports
-from starforge.plans.warehouse import Warehouse
-from starforge.schemas import TEMPERATURES, TEMPERATURES_PARTITIONS
+from starforge.plans.load import read_fact, store_arrivals
+from starforge.plans.warehouse import Warehouse, build_arrivals
+from starforge.schemas import IMMIGRATIONS, IMMIGRATIONS_PARTITIONS, TEMPERATURES, TEMPERATURES_PARTITIONS
 from starforge.sources.files import read_partitioned, write_partitioned
+from tests.compare import rows_of
+from tests.fixtures import write_raw_tables
 
 
 def formatted(df) -> str:
@@ -54,3 +57,17 @@ def test_state_filter_prunes_partitions(spark, data_root):
 def test_reports_scan_the_arrivals_once(spark, data_root, report):
     text = formatted(report(spark, str(data_root / "sf0.01")))
     assert len(re.findall(r"^Location: .*arrival_records", text, re.MULTILINE)) == 1
+
+
+def test_stored_arrivals_move_before_they_are_decoded(spark, tmp_path):
+    w = Warehouse(spark, write_raw_tables(spark, str(tmp_path / "raw")))
+    path = str(tmp_path / "fact")
+    arrivals = w.arrivals()
+    assert store_arrivals(w.raw.arrival_records, w.codes, path, "first") == arrivals.count()
+    stored = read_fact(spark, path, IMMIGRATIONS, IMMIGRATIONS_PARTITIONS)
+    assert rows_of(stored.select(*arrivals.columns).collect()) == rows_of(arrivals.collect())
+    # Only the state's lookup comes before the shuffle, as the state is a partition column.
+    text = formatted(build_arrivals(w.raw.arrival_records, w.codes, gather=IMMIGRATIONS_PARTITIONS))
+    (columns,) = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: .*REBALANCE", text)
+    assert "descrI94addr" in columns
+    assert not any(label in columns for label in ("descI94cit", "descI94res", "newI94port", "descrI94mode", "stdArrdate"))

@@ -39,3 +39,20 @@ def test_folders_without_replaced_rows_stay(spark, tmp_path):
     after = set(current_folders(spark, path))
     assert len(before & after) == 1 and "state=NY" in (before & after).pop()
     assert {(r.id, r.state) for r in read_current(spark, path, schema).collect()} == {(1, "CA"), (2, "NY")}
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    path, group = str(tmp_path / "fact"), "listing of many folders"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    rows = spark.createDataFrame([(i, None, "a", f"S{i}", 1) for i in range(60)], SCHEMA)
+    merge_newest(spark, path, schema, BY, rows, "id", "left_on")
+    folders = current_folders(spark, path)
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        stored = read_folders(spark, path, schema, folders)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert len(folders) == 60 and all(tracker.getStageInfo(stage).numTasks <= 32 for stage in stages)
+    assert stored.count() == 60

@@ -318,6 +318,19 @@ def test_toxicity(spark):
     assert all(0 <= r.s < toxicity.THRESHOLD for r in frame.limit(5).select(toxicity.toxicity(spark, untrained).alias("s")).collect())
 
 
+def test_every_labelled_document_trains_the_toxicity_model(spark):
+    # Made-up words, each in a dozen of 24,000 short texts.
+    texts = [f"w{''.join(chr(97 + int(d)) for d in str(i % 2000))}" for i in range(24_000)]
+    frame = documents(spark, texts)
+    model = toxicity.train_toxicity(frame, frame.selectExpr("doc_id", "int(doc_id % 2000 = 7) AS toxic"))
+    # Three fourths of the texts aren't held out; of these, three fourths train.
+    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 3
+    training = frame.where(~toxicity.held_out(frame) & ~calibrates)
+    often = training.groupBy("text").count().where(F.col("count") >= toxicity.MIN_DOCUMENTS).count()
+    # A few words share a bucket.
+    assert 0.98 * often <= len(model.vocabulary) <= often
+
+
 def test_rows_of_one_id_lose_nothing_to_each_other(spark):
     passage = " ".join(f"w{i}" for i in range(30))
     texts = [passage + " tail", "head " * 3 + passage, passage + " " + " ".join(f"v{i}" for i in range(50))]

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -84,3 +85,22 @@ def test_repeated_rows_and_empty_tables(spark, files):
 def test_groups_end_where_both_sides_do():
     a, b = token_alignment.token_groups(np.array([1, 4, 5, 9]), np.array([3, 4, 7, 8, 9]))
     assert a.tolist() == [0, 0, 1, 1] and b.tolist() == [0, 0, 1, 1, 1]
+
+
+def test_rows_reach_python_in_small_batches(spark, files, monkeypatch):
+    before = spark.conf.get(token_alignment.BATCH_SETTING)
+    store, largest = token_alignment.stored, []
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    def measured(frame, name):
+        texts = spark.range(4000).selectExpr("repeat('made-up ', 1000) AS text").coalesce(1)
+        largest.append(max(row.size for row in texts.mapInArrow(sizes, "size long").collect()))
+        return store(frame, name)
+
+    monkeypatch.setattr(token_alignment, "stored", measured)
+    token_alignment.summarise_alignment(token_alignment.align_tokens(documents(spark, ["one two"]), *files)).collect()
+    assert len(largest) == 2 and max(largest) < 8 << 20
+    assert spark.conf.get(token_alignment.BATCH_SETTING) == before

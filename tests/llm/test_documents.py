@@ -318,6 +318,22 @@ def test_toxicity(spark):
     assert all(0 <= r.s < toxicity.THRESHOLD for r in frame.limit(5).select(toxicity.toxicity(spark, untrained).alias("s")).collect())
 
 
+def test_training_shuffles_words_once_and_no_texts(spark):
+    frame = documents(spark, ["one two"] * 20)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Large tables of labels aren't broadcast either.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        words = toxicity.labelled_words(frame, labels, 3)
+        plan = words._jdf.queryExecution().executedPlan().toString()
+        kept = {r.doc_id for r in words.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange") == 2 and plan.index("Exchange") < plan.index("MapInArrow")
+    assert kept == {r.doc_id for r in frame.where(~toxicity.held_out(frame)).collect()} & set(range(10))
+
+
 def test_every_labelled_document_trains_the_toxicity_model(spark):
     # Made-up words, each in a dozen of 24,000 short texts.
     texts = [f"w{''.join(chr(97 + int(d)) for d in str(i % 2000))}" for i in range(24_000)]
